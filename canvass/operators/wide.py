@@ -123,3 +123,26 @@ def least_of(columns: Sequence[Column]) -> Column:
     if len(columns) == 1:
         return columns[0]
     return F.least(*columns)
+
+
+def votes_long(
+    wide_df: DataFrame,
+    headers: DataFrame,
+    source: str,
+    rules: ElectionRules = DEFAULT_RULES,
+) -> DataFrame:
+    """(MACHINE_ID, CANDIDATE_NAME, VOTES): one row per domestic row and non-NULL cell.
+
+    CANDIDATE_NAME is the column's header without dots, upper-cased.
+    """
+    from canvass.functions.names import contest_label
+
+    machine = "machineId" if "machineId" in wide_df.columns else "MACHINE_ID"
+    columns = vote_columns(wide_df, rules)
+    cells = unpivot_votes(domestic_rows(wide_df, rules), machine, columns)
+    labels = header_labels(headers, source, columns)
+    return cells.join(labels, "column_name", "left").select(
+        col(machine).alias("MACHINE_ID"),
+        contest_label(F.coalesce(F.col("header"), F.col("column_name"))).alias("CANDIDATE_NAME"),
+        F.col("VOTES"),
+    )
