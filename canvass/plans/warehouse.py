@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.operators import rankings, wide
 from canvass.operators import warehouse as wh
+from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
 from canvass.sources import tables
 
 
@@ -295,3 +296,41 @@ JOIN ballot_headers h ON h.source = '{table}' AND h.column_name = c.column_name
 
 SENATE_VOTES_LONG_SQL = _votes_long_sql("senate_returns")
 PARTYLIST_VOTES_LONG_SQL = _votes_long_sql("partylist_returns")
+
+
+def _warehouse_audit_sql() -> str:
+    return (
+        "WITH "
+        + STAGE_CTE
+        + ",\nsenate AS ("
+        + SENATE_RANKINGS_SQL
+        + "),\npartylist AS ("
+        + PARTYLIST_RANKINGS_SQL
+        + """),
+checks AS (
+  SELECT 'winners' AS check_name,
+         CAST((SELECT count(*) FROM senate WHERE WINNER) AS DOUBLE) AS observed
+  UNION ALL SELECT 'seats_total',
+         CAST((SELECT coalesce(sum(SEATS), 0) FROM partylist) AS DOUBLE)
+  UNION ALL SELECT 'senate_share_sum', (SELECT sum(VOTE_PERCENTAGE) FROM senate)
+  UNION ALL SELECT 'negative_fact_votes',
+         CAST((SELECT count(*) FROM fact_v WHERE VOTES < 0) AS DOUBLE)
+  UNION ALL SELECT 'negative_ballot_values',
+         CAST((SELECT count(*) FROM fact_b WHERE REGISTERED_VOTERS < 0 OR ACTUAL_VOTERS < 0
+               OR VALID_BALLOT < 0) AS DOUBLE)
+  UNION ALL SELECT 'fact_votes_rows',
+         CAST((SELECT count(*) FROM fact_v) - (SELECT count(*) FROM stage) AS DOUBLE)
+  UNION ALL SELECT 'fact_ballots_rows',
+         CAST((SELECT count(*) FROM fact_b) - (SELECT count(*) FROM ballots) AS DOUBLE)
+)
+SELECT check_name, observed,
+       CASE check_name WHEN 'winners' THEN observed = 12
+                       WHEN 'seats_total' THEN observed <= 63
+                       WHEN 'senate_share_sum' THEN coalesce(abs(observed - 100) <= 0.1, false)
+                       ELSE observed = 0 END AS passed
+FROM checks
+"""
+    )
+
+
+WAREHOUSE_AUDIT_SQL = _warehouse_audit_sql()
