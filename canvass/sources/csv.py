@@ -17,6 +17,11 @@ from canvass.operators.columns import rename_all, without_dots
 from canvass.sources.schemas import LONG_RESULTS_SCHEMA, WIDE_METADATA_SCHEMA
 
 
+# Only an unquoted empty field is NULL; a quoted empty field ("") is empty text.
+# The reader's own NULL marker is set to a character no field holds alone.
+_NO_NULL_MARKER = "\u0000"
+
+
 def _reader(spark: SparkSession, schema: T.StructType):
     return (
         spark.read.schema(schema)
@@ -25,6 +30,7 @@ def _reader(spark: SparkSession, schema: T.StructType):
         .option("enforceSchema", "false")
         .option("escape", '"')
         .option("multiLine", "false")
+        .option("nullValue", _NO_NULL_MARKER)
     )
 
 
