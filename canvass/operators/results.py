@@ -35,6 +35,13 @@ def descending_text(c: Column) -> Column:
     return F.concat(F.translate(F.hex(c), "0123456789ABCDEF", "ponmlkjihgfedcba"), F.lit("z"))
 
 
+_PREFERENCE_SOURCES: tuple[tuple[str, str], ...] = (
+    ("SCRAPED_AT", "_p_scraped_at"),
+    ("VOTES", "_p_votes"),
+    ("TOTAL_VOTES", "_p_total_votes"),
+)
+
+
 def scrape_preference(df: DataFrame) -> list[Column]:
     """Fields whose struct maximum is the preferred scrape of a key.
 
@@ -44,9 +51,7 @@ def scrape_preference(df: DataFrame) -> list[Column]:
     names = {c.upper(): c for c in df.columns}
     source = F.col(names["SOURCE"])
     return [
-        F.col(names["SCRAPED_AT"]).alias("_p_scraped_at"),
-        F.col(names["VOTES"]).alias("_p_votes"),
-        F.col(names["TOTAL_VOTES"]).alias("_p_total_votes"),
+        *[F.col(names[upper]).alias(alias) for upper, alias in _PREFERENCE_SOURCES],
         source.isNotNull().alias("_p_has_source"),
         descending_text(source).alias("_p_source"),
     ]
@@ -55,18 +60,29 @@ def scrape_preference(df: DataFrame) -> list[Column]:
 def latest_scrape(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key: the preferred (latest) scrape, all columns unchanged.
 
-    Ties left after the preference are broken by the remaining columns, so
-    the result is the same on every run and every partitioning.
+    Ties left after the preference are broken by the remaining columns in
+    table order, greatest first, so the result is the same on every run and
+    every partitioning. The struct carries each column once: the key comes
+    from the group and the preference columns from the preference fields.
     """
+    upper = {c.upper(): c for c in df.columns}
     if key is None:
-        upper = {c.upper(): c for c in df.columns}
         key = (upper["PRECINCT_CODE"], upper["CANDIDATE_NAME"])
-    columns = df.columns
-    payload = [F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)]
+    from_preference = {upper[u]: alias for u, alias in _PREFERENCE_SOURCES}
+    rest = [c for c in df.columns if c not in key and c not in from_preference]
+    payload = [F.col(c).alias(f"_c{i}") for i, c in enumerate(rest)]
     best = df.groupBy(*key).agg(
         F.max(F.struct(*scrape_preference(df), *payload)).alias("_best")
     )
-    return best.select(*[F.col(f"_best._c{i}").alias(c) for i, c in enumerate(columns)])
+
+    def pick(c: str) -> Column:
+        if c in key:
+            return F.col(c)
+        if c in from_preference:
+            return F.col(f"_best.{from_preference[c]}").alias(c)
+        return F.col(f"_best._c{rest.index(c)}").alias(c)
+
+    return best.select(*[pick(c) for c in df.columns])
 
 
 def drop_unreliable_ids(df: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Warehouse models and their checks, built from a data folder.
 
 ``Models`` builds each model on first use, so a query pays only for the
-models it reads. Dimensions are materialised when built (their ids need a
-stable partitioning); everything else stays lazy.
+models it reads. When dimensions or facts are needed, the cleaned stage is
+materialised once and shared, so the latest-scrape deduplication runs once
+per query rather than once per consumer; dimensions are materialised too,
+since their ids need a stable partitioning. Everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.operators import rankings, wide
 from canvass.operators import warehouse as wh
 from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
+from canvass.session import materialize
 from canvass.sources import tables
 
 
@@ -28,21 +31,26 @@ class Models:
     def stage_results(self) -> DataFrame:
         return wh.stage_results(wh.clean_long(tables.precinct_results(self.spark, self.root)))
 
+    @cached_property
+    def shared_stage(self) -> DataFrame:
+        """The cleaned stage written once for the dimensions and facts that read it."""
+        return materialize(self.stage_results)
+
     @cached_property
     def stage_ballots(self) -> DataFrame:
         return wh.stage_ballots(tables.senate_returns(self.spark, self.root))
 
     @cached_property
     def dim_precinct(self) -> DataFrame:
-        return wh.dim_precinct(self.stage_results)
+        return wh.dim_precinct(self.shared_stage)
 
     @cached_property
     def dim_candidate(self) -> DataFrame:
-        return wh.dim_candidate(self.stage_results)
+        return wh.dim_candidate(self.shared_stage)
 
     @cached_property
     def fact_votes(self) -> DataFrame:
-        return wh.fact_votes(self.stage_results, self.dim_precinct, self.dim_candidate)
+        return wh.fact_votes(self.shared_stage, self.dim_precinct, self.dim_candidate)
 
     @cached_property
     def fact_ballots(self) -> DataFrame:
@@ -50,7 +58,7 @@ class Models:
 
     def star(self) -> wh.StarSchema:
         return wh.StarSchema(
-            stage_results=self.stage_results,
+            stage_results=self.shared_stage,
             stage_ballots=self.stage_ballots,
             dim_precinct=self.dim_precinct,
             dim_candidate=self.dim_candidate,
