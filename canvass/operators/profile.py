@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.operators import wide
 from canvass.operators.columns import col
 from canvass.operators.results import side_by_side
 
@@ -24,26 +25,32 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """(column_name, data_type, non_null, null_count) per column, in one pass."""
-    fields = df.schema.fields
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(col(f.name)).alias(f"_n{i}") for i, f in enumerate(fields)],
-    )
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.col(f"_n{i}").alias("non_null"),
-                    (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                )
-                for i, f in enumerate(fields)
-            ]
+    """(column_name, data_type, non_null, null_count) per column.
+
+    Columns are counted in chunks (see ``wide.COLUMN_CHUNK``); each chunk is
+    one aggregation over its own columns.
+    """
+    parts = []
+    for part in wide.chunks(df.schema.fields):
+        counts = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(col(f.name)).alias(f"_n{i}") for i, f in enumerate(part)],
         )
-    )
-    return counts.select(rows)
+        rows = F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.lit(f.dataType.simpleString()).alias("data_type"),
+                        F.col(f"_n{i}").alias("non_null"),
+                        (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
+                    )
+                    for i, f in enumerate(part)
+                ]
+            )
+        )
+        parts.append(counts.select(rows))
+    return wide.union_all(parts)
 
 
 def geo_distinct_counts(df: DataFrame, with_barangays: bool = True) -> DataFrame:

@@ -89,20 +89,25 @@ def votes_exceed_voters(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) ->
 GATE_RULES: tuple[str, ...] = ("negative", "turnout", "region")
 
 
-def gate_report(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
-    """(rule, rule_order, violations) for the three gate rules, in one pass.
+def gate_counts(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
+    """One row: violations of each gate rule, and the number of rows checked.
 
     negative: some BIGINT cell below 0; turnout: see ``turnout_rule``;
-    region: a non-NULL region that is not a valid code.
+    region: a non-NULL region that is not a valid code. One pass.
     """
     region = wide.region_column(df)
-    counts = df.agg(
+    return df.agg(
         F.count_if(any_negative(bigint_columns(df))).cast("long").alias("negative"),
         F.count_if(turnout_rule(df)).cast("long").alias("turnout"),
         F.count_if(regions.is_unknown_region(region, rules.region_codes))
         .cast("long")
         .alias("region"),
+        F.count(F.lit(1)).alias("rows"),
     )
+
+
+def gate_report(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
+    """(rule, rule_order, violations) for the three gate rules, in gate order."""
     rows = F.inline(
         F.array(
             *[
@@ -115,14 +120,23 @@ def gate_report(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFram
             ]
         )
     )
-    return counts.select(rows)
+    return gate_counts(df, rules).select(rows)
 
 
-def enforce_gate(report: DataFrame) -> dict[str, int]:
-    """Raise ``ValidationError`` for the first rule, in order, with violations.
+def check_gate(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> int:
+    """Run the gate; raise ``ValidationError`` for the first violated rule.
 
-    Only the three counts reach the driver.
+    Returns the number of rows checked. Only four numbers reach the driver.
     """
+    counts = gate_counts(df, rules).first()
+    for rule in GATE_RULES:
+        if counts[rule]:
+            raise ValidationError(rule, counts[rule])
+    return counts["rows"]
+
+
+def enforce_gate(report: DataFrame) -> dict[str, int]:
+    """Raise ``ValidationError`` for the first rule, in order, with violations."""
     counts = {r["rule"]: r["violations"] for r in report.collect()}
     for rule in GATE_RULES:
         if counts.get(rule, 0):

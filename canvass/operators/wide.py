@@ -18,6 +18,23 @@ from canvass.operators.columns import col, snake_upper
 
 MODE_COLUMN = "VOTING_MODE"
 
+# Columns handled per scan. Above 100 output fields Spark turns off both
+# whole-stage code generation and the vectorized Parquet reader, so wide
+# tables are summed and unpivoted in column chunks below that limit; each
+# chunk scans only its own columns.
+COLUMN_CHUNK = 90
+
+
+def chunks(columns: Sequence[str], size: int = COLUMN_CHUNK) -> list[list[str]]:
+    return [list(columns[i : i + size]) for i in range(0, len(columns), size)] or [[]]
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
 
 def metadata_columns(rules: ElectionRules = DEFAULT_RULES) -> set[str]:
     """Metadata names in raw and cleaned spelling, plus the voting-mode tag."""
@@ -78,8 +95,11 @@ def column_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column with no non-NULL cell has a NULL total.
     """
-    sums = df.agg(*[F.sum(col(c)).alias(c) for c in columns])
-    return sums.unpivot([], [col(c) for c in columns], "column_name", "total")
+    parts = []
+    for part in chunks(columns):
+        sums = df.agg(*[F.sum(col(c)).alias(c) for c in part])
+        parts.append(sums.unpivot([], [col(c) for c in part], "column_name", "total"))
+    return union_all(parts)
 
 
 def labelled_sums(
@@ -100,8 +120,11 @@ def grouped_column_sums(
     df: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
     """(key, column_name, total) per key value and column; NULL key rows kept apart."""
-    sums = df.groupBy(col(key).alias(key)).agg(*[F.sum(col(c)).alias(c) for c in columns])
-    return sums.unpivot([col(key)], [col(c) for c in columns], "column_name", "total")
+    parts = []
+    for part in chunks(columns):
+        sums = df.groupBy(col(key).alias(key)).agg(*[F.sum(col(c)).alias(c) for c in part])
+        parts.append(sums.unpivot([col(key)], [col(c) for c in part], "column_name", "total"))
+    return union_all(parts)
 
 
 def unpivot_votes(
@@ -112,8 +135,11 @@ def unpivot_votes(
     value_col: str = "VOTES",
 ) -> DataFrame:
     """One row per input row and vote column with a non-NULL cell."""
-    long = df.unpivot([col(key)], [col(c) for c in columns], name_col, value_col)
-    return long.where(F.col(value_col).isNotNull())
+    parts = [
+        df.unpivot([col(key)], [col(c) for c in part], name_col, value_col)
+        for part in chunks(columns)
+    ]
+    return union_all(parts).where(F.col(value_col).isNotNull())
 
 
 def least_of(columns: Sequence[Column]) -> Column:

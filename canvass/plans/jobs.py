@@ -44,7 +44,7 @@ def clean_wide_job(
     violated. Rows are not deduplicated. Returns the audit of the written
     output: (VOTING_MODE, rows) for all four modes.
     """
-    quality.enforce_gate(quality.gate_report(wide_df, rules))
+    quality.check_gate(wide_df, rules)
     cleaned = wide.tag_voting_mode(wh.clean_wide(wide_df, rules))
     parquet.write_by_mode(cleaned, output_root, compression)
     written = parquet.read_all_modes(wide_df.sparkSession, output_root)
@@ -65,8 +65,7 @@ def clean_long_job(
     report of rows before, kept and removed.
     """
     national = results.national_contests(long_df, rules)
-    quality.enforce_gate(quality.gate_report(national, rules))
-    before = national.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    before = quality.check_gate(national, rules)
     cleaned = wh.clean_long(long_df, rules)
     parquet.write_parquet(cleaned, output_path, compression)
     written = long_df.sparkSession.read.parquet(output_path)

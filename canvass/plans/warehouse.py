@@ -12,8 +12,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from canvass.operators import rankings, wide
+from canvass.operators import rankings, results, wide
 from canvass.operators import warehouse as wh
 from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
 from canvass.session import materialize
@@ -122,9 +123,15 @@ def overview_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_by_region(spark: SparkSession, root: str) -> DataFrame:
-    """Domestic machines per region and how many the long results cover."""
-    m = Models(spark, root)
-    return wh.coverage_by_region(m.stage_ballots, m.stage_results)
+    """Domestic machines per region and how many the long results cover.
+
+    The cleaned results keep a row for every raw national (precinct, name)
+    key, so their precinct codes are those of the raw national rows.
+    """
+    codes = results.national_contests(tables.precinct_results(spark, root)).select(
+        F.col("Precinct_Code").alias("PRECINCT_CODE")
+    )
+    return wh.coverage_by_region(Models(spark, root).stage_ballots, codes)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
