@@ -197,6 +197,15 @@ def wide_split_audit(
     )
 
 
+def clean_wide_results(
+    spark: SparkSession, root: str, source: str = tables.SENATE_RETURNS
+) -> DataFrame:
+    """The cleaned wide rows of one source, all voting modes, as written and read back."""
+    out = work_path(spark, f"clean-{source}")
+    clean_wide_job(tables.wide_returns(spark, root, source), out).collect()
+    return parquet.read_all_modes(spark, out)
+
+
 def clean_long_results(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned long results, as written and read back by the cleaning job."""
     written, _ = clean_long_job(
@@ -301,3 +310,14 @@ UNION ALL SELECT 'senate_rankings', CAST(count(*) AS BIGINT) FROM senate
 UNION ALL SELECT 'partylist_rankings', CAST(count(*) AS BIGINT) FROM partylist
 """
 )
+
+CLEAN_WIDE_JOB_SQL = """
+SELECT region AS REGION, province AS PROVINCE, municipality AS MUNICIPALITY,
+       barangay AS BARANGAY, machineId AS MACHINE_ID, registeredVoters AS REGISTERED_VOTERS,
+       actualVoters AS ACTUAL_VOTERS, validBallot AS VALID_BALLOT, overVotes AS OVER_VOTES,
+       underVotes AS UNDER_VOTES, validVotes AS VALID_VOTES, obtainedVotes AS OBTAINED_VOTES,
+       COLUMNS('^v[0-9]+$'),
+       CASE WHEN region IS NULL THEN 'unknown' WHEN region = 'OAV' THEN 'oav'
+            WHEN region = 'LAV' THEN 'lav' ELSE 'domestic' END AS VOTING_MODE
+FROM senate_returns
+"""

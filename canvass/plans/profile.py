@@ -71,6 +71,13 @@ def sample_per_position(spark: SparkSession, root: str) -> DataFrame:
     return profile.sample_per_position(tables.precinct_results(spark, root))
 
 
+def preview_rows(
+    spark: SparkSession, root: str, source: str = tables.SENATE_RETURNS, n: int = 10
+) -> DataFrame:
+    """The first n rows of a wide table by machine number, for a quick look."""
+    return profile.preview_rows(tables.wide_returns(spark, root, source), "machineId", n)
+
+
 # Reference SQL (DuckDB, input tables registered as views under their names).
 
 ROW_COUNTS_SQL = """
@@ -133,3 +140,5 @@ SELECT Position, Candidate_Name, Region, Province, Municipality, Precinct_Code,
        Total_Votes, Total_Voters, Percentage
 FROM r WHERE _rn = 1
 """
+
+PREVIEW_ROWS_SQL = "SELECT * FROM senate_returns ORDER BY machineId LIMIT 10"

@@ -60,6 +60,6 @@ def read_wide_csv(
     Only the header line is read to build the schema; the dots of candidate
     headers are then removed from the column names.
     """
-    header = spark.read.option("header", "true").csv(path).columns
+    header = spark.read.option("header", "true").option("escape", '"').csv(path).columns
     df = _reader(spark, wide_schema(header, rules)).csv(path)
     return rename_all(df, without_dots)

@@ -4,9 +4,11 @@ Scraped rows arrive as an append-only stream of files. Each micro-batch
 keeps the national contests, reduces itself to the preferred row per
 (Precinct_Code, Candidate_Name), and merges into the target table:
 
-* The target is Parquet, partitioned by a hash bucket of the key. A batch
-  rewrites only the buckets it touches (dynamic partition overwrite), so the
-  cost of a batch follows the batch, not the table.
+* The target is Parquet, partitioned by a hash bucket of the precinct code.
+  A scrape delivers whole machines, so a batch touches the buckets of the
+  machines it carries and rewrites only those (dynamic partition overwrite);
+  the cost of a batch follows the batch, not the table. Size the bucket
+  count so one bucket holds a few hundred megabytes at full scale.
 * The merge keeps, per key, the preferred of the stored and arriving rows.
   That choice is associative, commutative and idempotent, so the result does
   not depend on how rows are split into batches or in which order they
@@ -44,7 +46,7 @@ TARGET_SCHEMA = T.StructType(
 
 
 def _bucket(num_buckets: int):
-    return F.pmod(F.xxhash64("PRECINCT_CODE", "CANDIDATE_NAME"), F.lit(num_buckets)).cast("int")
+    return F.pmod(F.xxhash64("PRECINCT_CODE"), F.lit(num_buckets)).cast("int")
 
 
 def prepare_batch(batch: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
@@ -59,10 +61,20 @@ def merge_batch(
     num_buckets: int = DEFAULT_BUCKETS,
     rules: ElectionRules = DEFAULT_RULES,
 ) -> None:
-    """Merge one batch into the bucketed target, rewriting only touched buckets."""
-    spark = batch.sparkSession
-    arriving = prepare_batch(batch, rules).withColumn(BUCKET, _bucket(num_buckets))
-    arriving = materialize(arriving)
+    """Merge one batch into the bucketed target, rewriting only touched buckets.
+
+    The merged buckets are written to the checkpoint folder first, so the
+    overwrite never reads the files it replaces.
+    """
+    arriving = prepare_batch(batch, rules).withColumn(BUCKET, _bucket(num_buckets)).persist()
+    try:
+        _merge_into(arriving, target_path, num_buckets)
+    finally:
+        arriving.unpersist()
+
+
+def _merge_into(arriving: DataFrame, target_path: str, num_buckets: int) -> None:
+    spark = arriving.sparkSession
     touched = [r[BUCKET] for r in arriving.select(BUCKET).distinct().collect()]
     if not touched:
         return
