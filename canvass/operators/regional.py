@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.functions import names, numeric, regions
+from canvass.operators import warehouse as wh
 from canvass.operators import wide
 from canvass.operators.columns import col
 from canvass.operators.warehouse import broadcast_if_small
@@ -46,6 +47,71 @@ def votes_by_region(
     )
 
 
+def staged_votes_by_region(
+    staged: DataFrame, candidate_filter: Column, rules: ElectionRules = DEFAULT_RULES
+) -> DataFrame:
+    """(REGION, TOTAL_VOTES) of the star, computed from the staged rows and natural keys.
+
+    A fact row's ids name exactly the dimension rows its precinct code and
+    candidate name matched, so joining the fact back to the dimensions by id
+    equals joining the staged rows to the distinct dimension tuples by
+    natural key, fan-out included. No ids are needed for the sums. Votes are
+    summed per precinct code before the geography join.
+    """
+    precinct_tuples = staged.select(*wh.PRECINCT_COLUMNS).distinct()
+    chosen = (
+        staged.select(*wh.CANDIDATE_COLUMNS)
+        .distinct()
+        .where(candidate_filter)
+        .select("CANDIDATE_NAME")
+    )
+    per_code = (
+        staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
+        .join(chosen, "CANDIDATE_NAME")
+        .groupBy("PRECINCT_CODE")
+        .agg(F.sum("VOTES").alias("_votes"))
+    )
+    places = precinct_tuples.where(
+        F.col("REGION").isNotNull() & ~F.col("REGION").isin(list(rules.unmapped_regions))
+    ).select("PRECINCT_CODE", "REGION")
+    return (
+        per_code.join(places, "PRECINCT_CODE")
+        .groupBy("REGION")
+        .agg(F.sum("_votes").alias("TOTAL_VOTES"))
+    )
+
+
+def label_regions(
+    by_region: DataFrame,
+    lookup: DataFrame,
+    rules: ElectionRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per-region votes with the boundary name; regions without one are dropped."""
+    names_ = regions.bounded_lookup(lookup, rules.region_codes)
+    joined = by_region.join(names_, by_region["REGION"] == names_["region_code"])
+    return joined.where(F.col("geo_name").isNotNull()).select(
+        "REGION", "TOTAL_VOTES", F.col("geo_name").alias("GEO_REGION")
+    )
+
+
+def breakdown_shares(
+    by_region: DataFrame, lookup: DataFrame, rules: ElectionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each region's share of a candidate's votes, with display names."""
+    names_ = regions.bounded_lookup(lookup, rules.region_codes)
+    joined = by_region.join(names_, by_region["REGION"] == names_["region_code"], "left")
+    everything = Window.partitionBy()
+    return joined.select(
+        "REGION",
+        "TOTAL_VOTES",
+        numeric.percent_or_zero(
+            F.col("TOTAL_VOTES"), F.sum("TOTAL_VOTES").over(everything)
+        ).alias("PCT"),
+        F.col("geo_name").alias("GEO_REGION"),
+        F.coalesce(F.col("short_name"), F.col("REGION")).alias("SHORT"),
+    )
+
+
 def regional_votes(
     votes: DataFrame,
     precincts: DataFrame,
@@ -75,18 +141,7 @@ def regional_breakdown(
 ) -> DataFrame:
     """One candidate's votes per region, each region's share of them, and labels."""
     by_region = votes_by_region(votes, precincts, candidates, candidate_filter, rules)
-    names_ = regions.bounded_lookup(lookup, rules.region_codes)
-    joined = by_region.join(names_, by_region["REGION"] == names_["region_code"], "left")
-    everything = Window.partitionBy()
-    return joined.select(
-        "REGION",
-        "TOTAL_VOTES",
-        numeric.percent_or_zero(
-            F.col("TOTAL_VOTES"), F.sum("TOTAL_VOTES").over(everything)
-        ).alias("PCT"),
-        F.col("geo_name").alias("GEO_REGION"),
-        F.coalesce(F.col("short_name"), F.col("REGION")).alias("SHORT"),
-    )
+    return breakdown_shares(by_region, lookup, rules)
 
 
 def candidate_is(name: str, position: str) -> Column:

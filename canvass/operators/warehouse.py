@@ -165,6 +165,37 @@ def overview_stats(votes: DataFrame, precincts: DataFrame, candidates: DataFrame
     return side_by_side(total, p, c)
 
 
+def staged_overview(staged: DataFrame) -> DataFrame:
+    """``overview_stats`` from the staged rows, without assigning ids.
+
+    Each staged row appears in the vote fact once per matching precinct
+    tuple and candidate tuple (once when none matches), so the fact's vote
+    total is the staged votes weighted by those match counts.
+    """
+    precinct_tuples = staged.select(*PRECINCT_COLUMNS).distinct()
+    candidate_tuples = staged.select(*CANDIDATE_COLUMNS).distinct()
+    p_fan = precinct_tuples.groupBy("PRECINCT_CODE").agg(F.count(F.lit(1)).alias("_p"))
+    c_fan = candidate_tuples.groupBy("CANDIDATE_NAME").agg(F.count(F.lit(1)).alias("_c"))
+    weighted = (
+        staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
+        .join(p_fan, "PRECINCT_CODE", "left")
+        .join(c_fan, "CANDIDATE_NAME", "left")
+        .select(
+            (
+                F.col("VOTES")
+                * F.coalesce(F.col("_p"), F.lit(1))
+                * F.coalesce(F.col("_c"), F.lit(1))
+            ).alias("_weighted")
+        )
+    )
+    total = weighted.agg(
+        F.coalesce(F.sum("_weighted"), F.lit(0)).cast("long").alias("total_votes")
+    )
+    p = precinct_tuples.agg(F.count(F.lit(1)).alias("precincts"))
+    c = candidate_tuples.agg(F.count(F.lit(1)).alias("candidates"))
+    return side_by_side(total, p, c)
+
+
 def coverage_by_region(ballots: DataFrame, staged: DataFrame) -> DataFrame:
     """Per region: domestic machines, those the long results cover, and the rest."""
     codes = staged.select(F.col("PRECINCT_CODE")).distinct().withColumn("_covered", F.lit(1))

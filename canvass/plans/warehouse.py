@@ -117,9 +117,8 @@ def fact_ballots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overview_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Total votes, precincts and candidates of the warehouse."""
-    m = Models(spark, root)
-    return wh.overview_stats(m.fact_votes, m.dim_precinct, m.dim_candidate)
+    """Total votes, precincts and candidates of the warehouse (ids are not needed)."""
+    return wh.staged_overview(Models(spark, root).shared_stage)
 
 
 def coverage_by_region(spark: SparkSession, root: str) -> DataFrame:
