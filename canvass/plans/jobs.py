@@ -6,7 +6,7 @@ rule), writes once, and reads its output back to report what was written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,12 @@ from canvass.sources import boundaries, catalog, landing, parquet, tables
 
 @dataclass
 class WriteReport:
-    """What a cleaning job wrote: row counts, schema and part files."""
+    """What a cleaning job wrote: row counts, schema and number of part files."""
 
     path: str
     rows: int
     schema: str
-    files: list[str] = field(default_factory=list)
+    files: int = 0
     rows_before: int | None = None
     rows_removed: int | None = None
 
@@ -74,7 +74,7 @@ def clean_long_job(
         path=output_path,
         rows=kept,
         schema=written.schema.simpleString(),
-        files=parquet.written_files(written),
+        files=len(parquet.written_files(written)),
         rows_before=before,
         rows_removed=before - kept,
     )

@@ -48,6 +48,7 @@ def test_clean_long_job_rerun_replaces_output(spark, small, scratch):
     first, report = jobs.clean_long_job(tables.precinct_results(spark, small), out)
     second, again = jobs.clean_long_job(tables.precinct_results(spark, small), out)
     assert report.rows == again.rows == second.count()
+    assert report.files >= 1
     dedup = jobs.results.dedup_counts(tables.precinct_results(spark, small)).first()
     assert (dedup.rows_before, dedup.rows_kept) == (report.rows_before, report.rows)
 
