@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from canvass.operators import rankings, results, wide
 from canvass.operators import warehouse as wh
 from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
-from canvass.session import materialize
+from canvass.session import materialize_table
 from canvass.sources import tables
 
 
@@ -35,7 +35,7 @@ class Models:
     @cached_property
     def shared_stage(self) -> DataFrame:
         """The cleaned stage written once for the dimensions and facts that read it."""
-        return materialize(self.stage_results)
+        return materialize_table(self.stage_results, "stage_results")
 
     @cached_property
     def stage_ballots(self) -> DataFrame:

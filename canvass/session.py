@@ -31,6 +31,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -74,7 +75,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The result keeps the partitioning and per-partition order of ``df`` and
     reads back the same rows after an executor loss, which a cached or
-    recomputed plan does not promise.
+    recomputed plan does not promise. Use it where partition order matters.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the work folder and read it back.
+
+    Cuts lineage like ``materialize`` but stores compressed columns, so later
+    reads prune columns and push filters; partitioning is not kept.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import results
 from canvass.operators.columns import headers_upper
-from canvass.session import materialize
+from canvass.session import materialize_table
 from canvass.sources.schemas import LONG_RESULTS_SCHEMA
 
 BUCKET = "_bucket"
@@ -63,7 +63,7 @@ def merge_batch(
 ) -> None:
     """Merge one batch into the bucketed target, rewriting only touched buckets.
 
-    The merged buckets are written to the checkpoint folder first, so the
+    The merged buckets are written to the work folder first, so the
     overwrite never reads the files it replaces.
     """
     arriving = prepare_batch(batch, rules).withColumn(BUCKET, _bucket(num_buckets)).persist()
@@ -82,7 +82,7 @@ def _merge_into(arriving: DataFrame, target_path: str, num_buckets: int) -> None
     both = stored.where(F.col(BUCKET).isin(touched)).unionByName(arriving)
     columns = [c for c in both.columns if c != BUCKET]
     merged = results.latest_scrape(both.select(*columns)).withColumn(BUCKET, _bucket(num_buckets))
-    merged = materialize(merged)
+    merged = materialize_table(merged, "upsert-merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
