@@ -80,8 +80,11 @@ def _merge_into(arriving: DataFrame, target_path: str, num_buckets: int) -> None
         return
     stored = spark.read.schema(TARGET_SCHEMA).parquet(target_path)
     both = stored.where(F.col(BUCKET).isin(touched)).unionByName(arriving)
-    columns = [c for c in both.columns if c != BUCKET]
-    merged = results.latest_scrape(both.select(*columns)).withColumn(BUCKET, _bucket(num_buckets))
+    # Both sides hold at most one row per key, so there is little to combine
+    # before the shuffle; shuffling by bucket (a prefix of the grouping key)
+    # lets every bucket be merged and written by one task, one file each.
+    by_bucket = both.repartition(len(touched), BUCKET)
+    merged = results.latest_scrape(by_bucket, key=(BUCKET, "PRECINCT_CODE", "CANDIDATE_NAME"))
     merged = materialize_table(merged, "upsert-merge")
     (
         merged.write.mode("overwrite")
