@@ -97,13 +97,13 @@ def partylist_votes_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_precinct(spark: SparkSession, root: str) -> DataFrame:
-    """Precinct dimension with dense surrogate ids."""
-    return Models(spark, root).dim_precinct
+    """Precinct dimension with dense surrogate ids (reads the stage once, unshared)."""
+    return wh.dim_precinct(Models(spark, root).stage_results)
 
 
 def dim_candidate(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate dimension with dense surrogate ids."""
-    return Models(spark, root).dim_candidate
+    """Candidate dimension with dense surrogate ids (reads the stage once, unshared)."""
+    return wh.dim_candidate(Models(spark, root).stage_results)
 
 
 def fact_votes(spark: SparkSession, root: str) -> DataFrame:
