@@ -71,3 +71,16 @@ def percent_units(part: Column | str, whole: Column | str, places: int = 2) -> C
     part, whole = _col(part), _col(whole)
     numerator = part.cast("long") * F.lit(2 * 100 * 10**places) + whole.cast("long")
     return F.when(whole != 0, F.call_function("div", numerator, whole.cast("long") * F.lit(2)))
+
+
+def millions_label(c: Column | str, places: int = 2) -> Column:
+    """Votes in millions with ``places`` decimals and an 'M': 12345678 -> '12.35M'.
+
+    The value is rounded half up from the exact count before formatting.
+    """
+    c = _col(c).cast("long")
+    scale = 10**places
+    units = F.call_function("div", c * F.lit(2 * scale) + F.lit(1_000_000), F.lit(2_000_000))
+    return F.when(
+        c.isNotNull(), F.format_string(f"%.{places}fM", units.cast("double") / F.lit(float(scale)))
+    )

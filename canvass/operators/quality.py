@@ -215,30 +215,40 @@ def duplicate_groups(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> Dat
     )
 
 
-def duplicate_samples(
-    df: DataFrame, k: int = 5, rules: ElectionRules = DEFAULT_RULES
+def violation_samples(
+    violations: DataFrame, order: Sequence[Column], k: int = 5, total_name: str = "total"
 ) -> DataFrame:
-    """The k most repeated keys, with the number of all repeated keys on each row.
+    """The first k violations in ``order``, each with the number of all violations.
 
     The top k comes from a distributed top-k; the count is a one-row
-    aggregate; they meet in a window over at most k + 1 rows.
+    aggregate; they meet in a window over at most k + 1 rows. Adds
+    ``sample_rank`` (1..k) and ``total_name``.
     """
-    groups = duplicate_keys(df, rules)
+    top = violations.orderBy(*order).limit(k).withColumn("_sample", F.lit(True))
+    total = violations.agg(F.count(F.lit(1)).alias(total_name))
+    both = top.unionByName(total, allowMissingColumns=True)
+    everything = Window.partitionBy()
+    samples = both.withColumn(total_name, F.max(total_name).over(everything)).where(
+        F.col("_sample")
+    )
+    return samples.withColumn(
+        "sample_rank", F.row_number().over(Window.orderBy(*order)).cast("int")
+    ).drop("_sample")
+
+
+def duplicate_samples(
+    df: DataFrame, k: int = 5, rules: ElectionRules = DEFAULT_RULES
+) -> DataFrame:
+    """The k most repeated national keys, with the number of all repeated keys."""
     order = [
         F.col("row_count").desc(),
         F.col("Precinct_Code").asc(),
         F.col("Candidate_Name").asc(),
     ]
-    top = groups.orderBy(*order).limit(k)
-    total = groups.agg(F.count(F.lit(1)).alias("total_groups"))
-    both = top.unionByName(total, allowMissingColumns=True)
-    everything = Window.partitionBy()
-    ranked = both.withColumn("total_groups", F.max("total_groups").over(everything)).where(
-        F.col("row_count").isNotNull()
+    samples = violation_samples(duplicate_keys(df, rules), order, k, "total_groups")
+    return samples.select(
+        "sample_rank", "total_groups", "Precinct_Code", "Candidate_Name", "row_count"
     )
-    return ranked.withColumn(
-        "sample_rank", F.row_number().over(Window.orderBy(*order)).cast("int")
-    ).select("sample_rank", "total_groups", "Precinct_Code", "Candidate_Name", "row_count")
 
 
 def null_counts(table: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

@@ -116,3 +116,14 @@ def test_descending_text_reverses_code_point_order(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     ordered = [r.w for r in df.orderBy(descending_text(F.col("w"))).collect()]
     assert ordered == sorted(words, key=lambda w: w.encode("utf-8"), reverse=True)
+
+
+def test_millions_labels_round_half_up(spark):
+    got = _one(
+        spark,
+        [(12345678,), (1250000,), (0,), (None,)],
+        "v long",
+        numeric.millions_label("v", 2),
+        numeric.millions_label("v", 1),
+    )
+    assert got == [("12.35M", "12.3M"), ("1.25M", "1.3M"), ("0.00M", "0.0M"), (None, None)]

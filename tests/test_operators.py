@@ -224,3 +224,14 @@ def test_duplicate_samples_rank_and_count(spark):
     assert got == [(1, 3, 1, "A", 3), (2, 3, 2, "B", 3)]
     groups = {r.Precinct_Code: r.scraped_at_values for r in quality.duplicate_groups(df).collect()}
     assert groups[3] == ["2025-05-10 00:00:00", "2025-05-11 00:00:00"]
+
+
+def test_violation_samples_on_turnout_rows(spark):
+    df = fixtures.wide(
+        spark, [("REGION I", k, 10, 10 + k, 1, 1, 1) for k in range(1, 9)]
+    )
+    violations = quality.turnout_violations(df)
+    got = quality.violation_samples(violations, [F.col("actualVoters").desc()], k=3).collect()
+    assert [(r.sample_rank, r.machineId, r.total) for r in got] == [(1, 8, 8), (2, 7, 8), (3, 6, 8)]
+    none = quality.violation_samples(violations.limit(0), [F.col("machineId")], k=3)
+    assert none.count() == 0
