@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 EM_DASH = "—"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _col(c: Column | str | int) -> Column:
+    """A column by name, a Column as is, or a literal number."""
+    if isinstance(c, str):
+        return F.col(c)
+    return c if isinstance(c, Column) else F.lit(c)
 
 
 def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
