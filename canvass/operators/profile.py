@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators import wide
 from canvass.operators.columns import col
-from canvass.operators.results import side_by_side
+from canvass.operators.frames import side_by_side, union_all
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,10 +18,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def column_profile(df: DataFrame) -> DataFrame:
             )
         )
         parts.append(counts.select(rows))
-    return wide.union_all(parts)
+    return union_all(parts)
 
 
 def geo_distinct_counts(df: DataFrame, with_barangays: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_RULES, ElectionRules
+from canvass.operators.frames import side_by_side
 
 RESULT_KEY: tuple[str, str] = ("Precinct_Code", "Candidate_Name")
 UNRELIABLE_IDS: tuple[str, str] = ("Contest_ID", "Candidate_ID")
@@ -105,12 +106,3 @@ def dedup_counts(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFra
         "rows_kept",
         (F.col("rows_before") - F.col("rows_kept")).alias("rows_removed"),
     )
-
-
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Combine one-row DataFrames with distinct columns into one row, without a join."""
-    combined = single_rows[0]
-    for other in single_rows[1:]:
-        combined = combined.unionByName(other, allowMissingColumns=True)
-    columns = [c for df in single_rows for c in df.columns]
-    return combined.agg(*[F.max(F.col(c)).alias(c) for c in columns])

@@ -16,7 +16,7 @@ from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import quality, results, wide
 from canvass.operators.columns import headers_upper, rename_all, snake_upper
 from canvass.operators.ids import dense_ids
-from canvass.operators.results import side_by_side
+from canvass.operators.frames import side_by_side, union_all
 
 # Largest dimension (in rows) that joins broadcast; larger ones shuffle.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -230,10 +230,7 @@ def check_not_null(star: StarSchema) -> DataFrame:
     for table_name, table in tables.items():
         cols = [c for t, c in NOT_NULL_COLUMNS if t == table_name]
         parts.append(quality.null_counts(table, table_name, cols))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 def check_unique_ids(star: StarSchema) -> DataFrame:
@@ -325,7 +322,4 @@ def warehouse_audit(
             (F.col("c") == F.col("d")).alias("passed"),
         ),
     ]
-    out = checks[0]
-    for part in checks[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(checks)

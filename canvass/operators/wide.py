@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.functions import regions
 from canvass.operators.columns import col, snake_upper
+from canvass.operators.frames import union_all
 
 MODE_COLUMN = "VOTING_MODE"
 
@@ -29,13 +30,6 @@ def chunks(columns: Sequence[str], size: int = COLUMN_CHUNK) -> list[list[str]]:
     return [list(columns[i : i + size]) for i in range(0, len(columns), size)] or [[]]
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def metadata_columns(rules: ElectionRules = DEFAULT_RULES) -> set[str]:
     """Metadata names in raw and cleaned spelling, plus the voting-mode tag."""
     raw = set(rules.wide_metadata)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import quality, rankings, results, wide
 from canvass.operators import warehouse as wh
+from canvass.operators.frames import union_all
 from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
 from canvass.plans.warehouse import CLEANED_LONG_CTE, STAGE_CTE
 from canvass.session import work_path
@@ -179,10 +180,7 @@ def build_warehouse_job(
         df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name, df in stored.items()
     ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(counts)
 
 
 # Analyses over a data folder that run the jobs into fresh scratch folders.
