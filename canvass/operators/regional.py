@@ -59,7 +59,9 @@ def staged_votes_by_region(
     summed per precinct code before the geography join.
     """
     precinct_tuples = staged.select(*wh.PRECINCT_COLUMNS).distinct()
-    chosen = (
+    # A ballot has few candidates, so every name carries a large share of the
+    # rows: the names are broadcast (after counting them), never shuffled on.
+    chosen = broadcast_if_small(
         staged.select(*wh.CANDIDATE_COLUMNS)
         .distinct()
         .where(candidate_filter)

@@ -175,7 +175,9 @@ def staged_overview(staged: DataFrame) -> DataFrame:
     precinct_tuples = staged.select(*PRECINCT_COLUMNS).distinct()
     candidate_tuples = staged.select(*CANDIDATE_COLUMNS).distinct()
     p_fan = precinct_tuples.groupBy("PRECINCT_CODE").agg(F.count(F.lit(1)).alias("_p"))
-    c_fan = candidate_tuples.groupBy("CANDIDATE_NAME").agg(F.count(F.lit(1)).alias("_c"))
+    c_fan = broadcast_if_small(
+        candidate_tuples.groupBy("CANDIDATE_NAME").agg(F.count(F.lit(1)).alias("_c"))
+    )
     weighted = (
         staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
         .join(p_fan, "PRECINCT_CODE", "left")
