@@ -103,13 +103,16 @@ def start_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_pattern: str | None = None,
+    trigger_interval: str | None = None,
     rules: ElectionRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Start streaming the files under ``source_path`` into the target table.
 
     ``source_path`` is a folder of Parquet files; new files are picked up
     as they arrive, and ``file_pattern`` keeps only matching file names. An
-    empty target is created on first start.
+    empty target is created on first start. With ``available_now`` the query
+    processes what is there and stops; otherwise it keeps running, on a
+    ``trigger_interval`` such as "1 minute" when one is given.
     """
     create_target(spark, target_path)
     reader = spark.readStream.schema(LONG_RESULTS_SCHEMA)
@@ -121,7 +124,10 @@ def start_upsert(
     writer = stream.writeStream.foreachBatch(
         lambda batch, _batch_id: merge_batch(batch, target_path, num_buckets, rules)
     ).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_interval:
+        writer = writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 

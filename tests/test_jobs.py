@@ -148,3 +148,25 @@ def test_build_warehouse_stores_and_checks_models(spark, small):
 def test_build_warehouse_refuses_two_spellings_of_a_precinct(spark, odd):
     with pytest.raises(jobs.WarehouseCheckError, match="precinct code"):
         jobs.build_warehouse(spark, odd, "canvass_test_odd")
+
+
+def test_stored_warehouse_answers_like_the_raw_returns(spark, small):
+    from canvass.plans import regions, stored, warehouse
+
+    jobs.build_warehouse(spark, small, "canvass_stored")
+    lookup = tables.region_lookup(spark, small)
+    assert rows_of(stored.regional_votes(spark, "canvass_stored", lookup)) == rows_of(
+        regions.regional_votes(spark, small)
+    )
+    assert rows_of(stored.region_ranking(spark, "canvass_stored", lookup)) == rows_of(
+        regions.region_ranking(spark, small)
+    )
+    assert rows_of(stored.strongest_region(spark, "canvass_stored", lookup)) == rows_of(
+        regions.strongest_region(spark, small)
+    )
+    assert rows_of(stored.overview_stats(spark, "canvass_stored")) == rows_of(
+        warehouse.overview_stats(spark, small)
+    )
+    assert rows_of(stored.list_candidates(spark, "canvass_stored")) == rows_of(
+        regions.list_candidates(spark, small)
+    )
