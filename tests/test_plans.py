@@ -33,3 +33,21 @@ def test_no_python_evaluation_in_queries(spark, small):
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_candidate_names_are_broadcast_not_shuffled(spark, small):
+    from canvass.plans import regions
+
+    df = regions.regional_votes(spark, small)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan
+    for line in plan.splitlines():
+        if "SortMergeJoin" in line:
+            assert "CANDIDATE_NAME" not in line
+
+
+def test_dedup_combines_before_the_shuffle(spark, small):
+    plan = _plan(warehouse.stage_results(spark, small))
+    assert "partial_max" in plan
+    assert "Window" not in plan
