@@ -51,23 +51,24 @@ def negative_row_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(F.count_if(any_negative(columns)).cast("long").alias("negative_rows"))
 
 
-def _is_long_results(df: DataFrame) -> bool:
-    return "Total_Voters" in df.columns or "TOTAL_VOTERS" in df.columns
-
-
-def _name(df: DataFrame, wanted: str) -> str:
-    upper = {c.upper(): c for c in df.columns}
-    return upper[wanted.upper()]
+def _first_present(df: DataFrame, *names: str) -> str | None:
+    for name in names:
+        if name in df.columns:
+            return name
+    return None
 
 
 def turnout_rule(df: DataFrame) -> Column:
-    """Wide rows: actual voters above registered; long rows: votes above voters."""
-    if _is_long_results(df):
-        return col(_name(df, "Votes")) > col(_name(df, "Total_Voters"))
-    actual = _name(df, "actualVoters") if "actualVoters" in df.columns else "ACTUAL_VOTERS"
-    registered = (
-        _name(df, "registeredVoters") if "registeredVoters" in df.columns else "REGISTERED_VOTERS"
-    )
+    """Wide rows: actual voters above registered; long rows: votes above voters.
+
+    Raw and cleaned column spellings are both accepted.
+    """
+    voters = _first_present(df, "Total_Voters", "TOTAL_VOTERS")
+    if voters:
+        votes = _first_present(df, "Votes", "VOTES")
+        return col(votes) > col(voters)
+    actual = _first_present(df, "actualVoters", "ACTUAL_VOTERS")
+    registered = _first_present(df, "registeredVoters", "REGISTERED_VOTERS")
     return col(actual) > col(registered)
 
 
