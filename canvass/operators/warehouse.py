@@ -294,7 +294,8 @@ def warehouse_audit(
         _check(
             senate_ranked,
             "senate_share_sum",
-            F.sum("VOTE_PERCENTAGE"),
+            # summed in exact hundredths, so the total does not depend on order
+            F.sum(F.round(F.col("VOTE_PERCENTAGE") * 100).cast("long")) / F.lit(100.0),
             lambda o: F.coalesce(F.abs(o - 100) <= 0.1, F.lit(False)),
         ),
         _check(

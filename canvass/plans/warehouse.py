@@ -326,7 +326,8 @@ checks AS (
          CAST((SELECT count(*) FROM senate WHERE WINNER) AS DOUBLE) AS observed
   UNION ALL SELECT 'seats_total',
          CAST((SELECT coalesce(sum(SEATS), 0) FROM partylist) AS DOUBLE)
-  UNION ALL SELECT 'senate_share_sum', (SELECT sum(VOTE_PERCENTAGE) FROM senate)
+  UNION ALL SELECT 'senate_share_sum',
+         (SELECT sum(CAST(round(VOTE_PERCENTAGE * 100) AS BIGINT)) / 100.0 FROM senate)
   UNION ALL SELECT 'negative_fact_votes',
          CAST((SELECT count(*) FROM fact_v WHERE VOTES < 0) AS DOUBLE)
   UNION ALL SELECT 'negative_ballot_values',
