@@ -1,4 +1,7 @@
-"""Column functions on hand-built values: names, percentages, seats, labels, order keys."""
+"""Column functions on hand-built values: names, percentages, seats, labels, order keys.
+
+All candidate labels and region values below are invented for the tests.
+"""
 
 from __future__ import annotations
 
