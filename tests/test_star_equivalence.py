@@ -33,3 +33,13 @@ def test_overview_matches_the_id_based_star(spark, odd):
     m = Models(spark, odd)
     by_ids = wh.overview_stats(m.fact_votes, m.dim_precinct, m.dim_candidate)
     assert rows_of(by_ids) == rows_of(wh.staged_overview(m.shared_stage))
+
+
+def test_build_star_keeps_fact_rows(spark, small):
+    star = wh.build_star(
+        tables.precinct_results(spark, small), tables.senate_returns(spark, small)
+    )
+    assert star.fact_votes.count() == star.stage_results.count()
+    assert star.fact_ballots.count() == star.stage_ballots.count()
+    assert wh.check_unique_ids(star).count() == 0
+    assert wh.orphan_keys(star).count() == 0
