@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.config import SENATOR
-from canvass.operators import regional, warehouse
+from canvass.operators import rankings, regional, warehouse
 
 
 def table(spark: SparkSession, database: str, name: str) -> DataFrame:
@@ -89,3 +89,28 @@ def list_candidates(spark: SparkSession, database: str, position: str = SENATOR)
         .distinct()
         .orderBy("CANDIDATE_NAME")
     )
+
+
+def senate_winners(spark: SparkSession, database: str) -> DataFrame:
+    """The senate winners, from the stored ranking mart."""
+    return rankings.senate_winners(table(spark, database, "senate_rankings"))
+
+
+def qualified_parties(spark: SparkSession, database: str) -> DataFrame:
+    """Party lists with seats, from the stored ranking mart."""
+    return rankings.qualified_parties(table(spark, database, "partylist_rankings"))
+
+
+def seat_summary(spark: SparkSession, database: str) -> DataFrame:
+    """Lists on the ballot, lists with seats and seats given, from the stored mart."""
+    return rankings.seat_summary(table(spark, database, "partylist_rankings"))
+
+
+def senate_results_report(spark: SparkSession, database: str) -> DataFrame:
+    """The labelled senate results table, from the stored mart."""
+    return rankings.senate_results_report(table(spark, database, "senate_rankings"))
+
+
+def partylist_results_report(spark: SparkSession, database: str) -> DataFrame:
+    """The labelled party-list results table, from the stored mart."""
+    return rankings.partylist_results_report(table(spark, database, "partylist_rankings"))

@@ -170,3 +170,17 @@ def test_stored_warehouse_answers_like_the_raw_returns(spark, small):
     assert rows_of(stored.list_candidates(spark, "canvass_stored")) == rows_of(
         regions.list_candidates(spark, small)
     )
+
+
+def test_stored_marts_answer_like_the_raw_returns(spark, small):
+    from canvass.plans import contests, stored
+
+    jobs.build_warehouse(spark, small, "canvass_marts")
+    for stored_fn, raw_fn in (
+        (stored.senate_winners, contests.senate_winners),
+        (stored.qualified_parties, contests.qualified_parties),
+        (stored.seat_summary, contests.seat_summary),
+        (stored.senate_results_report, contests.senate_results_report),
+        (stored.partylist_results_report, contests.partylist_results_report),
+    ):
+        assert rows_of(stored_fn(spark, "canvass_marts")) == rows_of(raw_fn(spark, small))
