@@ -6,6 +6,7 @@ rule), writes once, and reads its output back to report what was written.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from canvass.plans.warehouse import CLEANED_LONG_CTE, STAGE_CTE
 from canvass.session import work_path
 from canvass.sources import boundaries, catalog, landing, parquet, tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class WriteReport:
@@ -49,6 +52,7 @@ def clean_wide_job(
     cleaned = wide.tag_voting_mode(wh.clean_wide(wide_df, rules))
     parquet.write_by_mode(cleaned, output_root, compression)
     written = parquet.read_all_modes(wide_df.sparkSession, output_root)
+    log.info("wide source written to %s", output_root)
     return parquet.mode_counts(written)
 
 
@@ -79,6 +83,10 @@ def clean_long_job(
         rows_before=before,
         rows_removed=before - kept,
     )
+    log.info(
+        "long results written to %s: %d rows before, %d kept, %d removed, %d files",
+        output_path, before, kept, before - kept, report.files,
+    )
     return written, report
 
 
@@ -128,6 +136,7 @@ def build_warehouse_job(
 
     def store(name: str, df: DataFrame) -> DataFrame:
         stored[name] = catalog.store_table(df, name, database)
+        log.info("stored %s.%s", database, name)
         return stored[name]
 
     staged = store("stage_results", wh.stage_results(cleaned_long))
@@ -175,6 +184,7 @@ def build_warehouse_job(
     failed = [r["check_name"] for r in audit.where(~F.col("passed")).collect()]
     if failed:
         raise WarehouseCheckError(f"warehouse checks failed: {failed}")
+    log.info("warehouse %s built and checked", database)
 
     counts = [
         df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
