@@ -29,12 +29,19 @@ def dense_ids(
     """Number the rows 1..N in ascending ``order`` (NULL first), ids first.
 
     Rows equal in every ``order`` column get consecutive ids in no defined
-    order, so pass a key that is unique for repeatable ids.
+    order, so pass a key that is unique for repeatable ids. ``partitions``
+    fixes the number of ranges; by default the shuffle setting applies and
+    adaptive execution may merge small ranges.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [col(c).asc_nulls_first() for c in order]
-    ranged = materialize(df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges into fewer partitions, which keeps them in global order.
+    ranged = (
+        df.repartitionByRange(partitions, *sort_keys)
+        if partitions
+        else df.repartitionByRange(*sort_keys)
+    )
+    ranged = materialize(ranged.sortWithinPartitions(*sort_keys))
     mono = F.monotonically_increasing_id()
     placed = ranged.select(
         "*",

@@ -70,7 +70,7 @@ def test_latest_scrape_matches_brute_force(spark, rows):
         max_size=30,
         unique=True,
     ),
-    st.integers(1, 5),
+    st.one_of(st.none(), st.integers(1, 5)),
 )
 def test_dense_ids_match_sorted_enumeration(spark, keys, partitions):
     df = spark.createDataFrame(keys, "a long, b string")
