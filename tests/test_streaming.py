@@ -70,3 +70,27 @@ def test_replayed_batch_changes_nothing(spark, small, scratch):
     once = rows_of(upsert.read_target(spark, target))
     upsert.merge_batch(raw, target, num_buckets=4)
     assert rows_of(upsert.read_target(spark, target)) == once
+
+
+def test_late_rows_replace_only_when_preferred(spark, scratch):
+    from tests import fixtures
+
+    target = os.path.join(scratch, "target")
+    upsert.create_target(spark, target)
+
+    def merge(rows):
+        upsert.merge_batch(fixtures.long_rows(spark, rows), target, num_buckets=4)
+        return {
+            (r.PRECINCT_CODE, r.CANDIDATE_NAME): (r.VOTES, r.SCRAPED_AT, r.SOURCE)
+            for r in upsert.read_target(spark, target).collect()
+        }
+
+    later = (1, "A", "Senator", 5, 10, 100, "2025-05-14 00:00:00", "m2")
+    assert merge([later]) == {(1, "A"): (5, "2025-05-14 00:00:00", "m2")}
+    older = (1, "A", "Senator", 9, 10, 100, "2025-05-13 00:00:00", "m1")
+    assert merge([older]) == {(1, "A"): (5, "2025-05-14 00:00:00", "m2")}
+    same_time_smaller_source = (1, "A", "Senator", 5, 10, 100, "2025-05-14 00:00:00", "m1")
+    local = (1, "M", "Mayor", 7, 7, 100, "2025-05-15 00:00:00", "m1")
+    assert merge([same_time_smaller_source, local]) == {
+        (1, "A"): (5, "2025-05-14 00:00:00", "m1")
+    }
