@@ -44,7 +44,7 @@ ANALYSES = {
                 "negative_rows", "negative_measure_count", "turnout_violations",
                 "votes_exceed_voters", "unknown_regions", "missing_regions",
                 "validation_report", "inconsistent_totals", "duplicate_groups",
-                "duplicate_samples", "dedup_report",
+                "duplicate_samples", "dedup_report", "null_candidate_names",
             ),
         ),
         (
