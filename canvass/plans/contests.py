@@ -77,8 +77,8 @@ def wide_totals(
     )
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names)
-# stating what each query above returns; tests compare the two.
+# SQL stating what each query above returns (DuckDB, input tables registered as
+# views under their names); the tests compare the queries with it.
 
 _DOMESTIC_SENATE_TOTALS = """
 WITH cells AS (

@@ -265,7 +265,8 @@ def scrape_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     return upsert.read_target(spark, f"{base}/target")
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating what each query above returns (DuckDB, input tables registered as
+# views under their names); the tests compare the queries with it.
 
 
 LAND_LONG_RESULTS_SQL = "SELECT * FROM precinct_results"

@@ -78,7 +78,8 @@ def preview_rows(
     return profile.preview_rows(tables.wide_returns(spark, root, source), "machineId", n)
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating what each query above returns (DuckDB, input tables registered as
+# views under their names); the tests compare the queries with it.
 
 ROW_COUNTS_SQL = """
 SELECT 'senate_returns' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM senate_returns

@@ -157,7 +157,8 @@ def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
     return wh.warehouse_audit(m.star(), senate, partylist)
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating what each query above returns (DuckDB, input tables registered as
+# views under their names); the tests compare the queries with it.
 
 CLEANED_LONG_CTE = """
 national AS (

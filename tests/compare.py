@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with the SQL stating its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Contest rankings, winners, seats and reports against their reference SQL."""
+"""Contest rankings, winners, seats and reports against the SQL stating their results."""
 
 from __future__ import annotations
 
