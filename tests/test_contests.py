@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_stated_sql(spark, request, folder, query, sql):
     root = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, root), sql, root)
 
