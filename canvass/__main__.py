@@ -4,9 +4,12 @@
     python -m canvass clean-wide   --data ROOT --output PATH [--source partylist_returns]
     python -m canvass warehouse    --data ROOT [--database canvass]
     python -m canvass analysis     NAME --data ROOT [--output PATH] [--show 20]
+    python -m canvass ask          NAME --database canvass --data ROOT [--show 20]
     python -m canvass list
 
-Analyses write Parquet to --output, or print the first rows.
+Analyses write Parquet to --output, or print the first rows. ``ask`` runs a
+question against a stored warehouse (built by ``warehouse``); --data names
+the folder that holds the region lookup.
 """
 
 from __future__ import annotations
@@ -14,7 +17,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from canvass.plans import contests, jobs, profile, quality, reconcile, regions, warehouse
+from canvass.plans import (
+    contests,
+    jobs,
+    profile,
+    quality,
+    reconcile,
+    regions,
+    stored,
+    warehouse,
+)
 from canvass.session import build_session
 from canvass.sources import tables
 
@@ -75,6 +87,22 @@ ANALYSES = {
 }
 
 
+# Questions for a stored warehouse; those marked True need the region lookup.
+STORED_QUESTIONS = {
+    "regional_votes": True,
+    "regional_breakdown": True,
+    "strongest_region": True,
+    "region_ranking": True,
+    "overview_stats": False,
+    "list_candidates": False,
+    "senate_winners": False,
+    "qualified_parties": False,
+    "seat_summary": False,
+    "senate_results_report": False,
+    "partylist_results_report": False,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="canvass", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -93,6 +121,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--data", required=True)
     p.add_argument("--output")
     p.add_argument("--show", type=int, default=20)
+    p = sub.add_parser("ask", help="ask a stored warehouse one question")
+    p.add_argument("name", choices=sorted(STORED_QUESTIONS))
+    p.add_argument("--database", default="canvass")
+    p.add_argument("--data", required=True)
+    p.add_argument("--show", type=int, default=20)
     sub.add_parser("list", help="list the named analyses")
     args = parser.parse_args(argv)
 
@@ -110,6 +143,13 @@ def main(argv: list[str] | None = None) -> int:
         jobs.clean_wide_job(tables.wide_returns(spark, args.data, args.source), args.output).show()
     elif args.command == "warehouse":
         jobs.build_warehouse(spark, args.data, args.database).show(truncate=False)
+    elif args.command == "ask":
+        question = getattr(stored, args.name)
+        if STORED_QUESTIONS[args.name]:
+            df = question(spark, args.database, tables.region_lookup(spark, args.data))
+        else:
+            df = question(spark, args.database)
+        df.show(args.show, truncate=False)
     else:
         df = ANALYSES[args.name](spark, args.data)
         if args.output:

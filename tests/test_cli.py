@@ -21,3 +21,12 @@ def test_clean_long_reports_counts(spark, small, scratch, capsys):
 
 def test_every_analysis_is_callable():
     assert all(callable(fn) for fn in ANALYSES.values())
+
+
+def test_ask_a_stored_warehouse(spark, small, capsys):
+    assert main(["warehouse", "--data", small, "--database", "canvass_cli"]) == 0
+    capsys.readouterr()
+    assert main(["ask", "region_ranking", "--database", "canvass_cli", "--data", small]) == 0
+    assert "PCT_OF_MAX" in capsys.readouterr().out
+    assert main(["ask", "seat_summary", "--database", "canvass_cli", "--data", small]) == 0
+    assert "seats_total" in capsys.readouterr().out
