@@ -58,19 +58,31 @@ def scrape_preference(df: DataFrame) -> list[Column]:
     ]
 
 
-def latest_scrape(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per key: the preferred (latest) scrape, all columns unchanged.
+def latest_scrape(
+    df: DataFrame, key: Sequence[str] | None = None, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep one row per key: the preferred (latest) scrape.
 
     Ties left after the preference are broken by the remaining columns in
     table order, greatest first, so the result is the same on every run and
     every partitioning. The struct carries each column once: the key comes
     from the group and the preference columns from the preference fields.
+
+    With ``keep``, only the key and those columns are returned, and columns
+    after the last kept one (in table order) are left out of the struct:
+    they could only choose between rows whose returned values are equal, so
+    the result equals projecting the full deduplication, with less to sort.
     """
     upper = {c.upper(): c for c in df.columns}
     if key is None:
         key = (upper["PRECINCT_CODE"], upper["CANDIDATE_NAME"])
     from_preference = {upper[u]: alias for u, alias in _PREFERENCE_SOURCES}
     rest = [c for c in df.columns if c not in key and c not in from_preference]
+    outputs = list(df.columns)
+    if keep is not None:
+        outputs = [c for c in df.columns if c in key or c in keep]
+        kept_rest = [i for i, c in enumerate(rest) if c in keep]
+        rest = rest[: kept_rest[-1] + 1] if kept_rest else []
     payload = [F.col(c).alias(f"_c{i}") for i, c in enumerate(rest)]
     best = df.groupBy(*key).agg(
         F.max(F.struct(*scrape_preference(df), *payload)).alias("_best")
@@ -83,7 +95,7 @@ def latest_scrape(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
             return F.col(f"_best.{from_preference[c]}").alias(c)
         return F.col(f"_best._c{rest.index(c)}").alias(c)
 
-    return best.select(*[pick(c) for c in df.columns])
+    return best.select(*[pick(c) for c in outputs])
 
 
 def drop_unreliable_ids(df: DataFrame) -> DataFrame:

@@ -82,6 +82,19 @@ def stage_results(cleaned_long: DataFrame) -> DataFrame:
     return cleaned_long.select(*STAGE_RESULTS_COLUMNS)
 
 
+def stage_long(long_df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
+    """``stage_results`` straight from the raw long results.
+
+    Equal to staging the output of ``clean_long``, but the deduplication
+    carries only the columns the stage returns (see ``latest_scrape``).
+    """
+    national = results.national_contests(long_df, rules)
+    upper = {c.upper(): c for c in national.columns}
+    keep = [upper[c] for c in STAGE_RESULTS_COLUMNS]
+    kept = results.latest_scrape(national, keep=keep)
+    return kept.select(*[F.col(upper[c]).alias(c) for c in STAGE_RESULTS_COLUMNS])
+
+
 def stage_ballots(wide_df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
     """Machine key, geography and six ballot measures of the domestic wide rows."""
     cleaned = clean_wide(wide_df, rules)

@@ -30,7 +30,7 @@ class Models:
 
     @cached_property
     def stage_results(self) -> DataFrame:
-        return wh.stage_results(wh.clean_long(tables.precinct_results(self.spark, self.root)))
+        return wh.stage_long(tables.precinct_results(self.spark, self.root))
 
     @cached_property
     def shared_stage(self) -> DataFrame:

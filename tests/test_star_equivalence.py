@@ -43,3 +43,8 @@ def test_build_star_keeps_fact_rows(spark, small):
     assert star.fact_ballots.count() == star.stage_ballots.count()
     assert wh.check_unique_ids(star).count() == 0
     assert wh.orphan_keys(star).count() == 0
+
+
+def test_narrow_stage_equals_projected_cleaning(spark, odd):
+    raw = tables.precinct_results(spark, odd)
+    assert rows_of(wh.stage_long(raw)) == rows_of(wh.stage_results(wh.clean_long(raw)))
