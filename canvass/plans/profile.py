@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canvass.operators import profile
 from canvass.sources import tables
@@ -21,8 +22,10 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 def column_profile(
     spark: SparkSession, root: str, source: str = tables.SENATE_RETURNS
 ) -> DataFrame:
-    """Type, present and NULL counts of every column of one table."""
-    return profile.column_profile(tables.read_table(spark, root, source))
+    """Type, present and NULL counts of every column of one table, most NULLs first."""
+    return profile.column_profile(tables.read_table(spark, root, source)).orderBy(
+        F.col("null_count").desc(), F.col("column_name")
+    )
 
 
 def geo_distinct_counts(
