@@ -212,14 +212,25 @@ def staged_overview(staged: DataFrame) -> DataFrame:
 
 
 def coverage_by_region(ballots: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per region: domestic machines, those the long results cover, and the rest."""
-    codes = staged.select(F.col("PRECINCT_CODE")).distinct().withColumn("_covered", F.lit(1))
-    joined = ballots.join(codes, ballots["MACHINE_ID"] == codes["PRECINCT_CODE"], "left")
+    """Per region: domestic machines, those the long results cover, and the rest.
+
+    Ballot rows are first counted per (region, machine), so repeated copies
+    of one machine collapse before the join with the covered codes.
+    """
+    per_machine = ballots.groupBy("REGION", "MACHINE_ID").agg(F.count(F.lit(1)).alias("_rows"))
+    codes = staged.select(F.col("PRECINCT_CODE")).distinct().withColumn("_covered", F.lit(True))
+    joined = per_machine.join(
+        codes, per_machine["MACHINE_ID"] == codes["PRECINCT_CODE"], "left"
+    )
     per_region = joined.groupBy("REGION").agg(
-        F.count(F.lit(1)).alias("machines"), F.count("_covered").alias("covered")
+        F.sum("_rows").alias("machines"),
+        F.coalesce(F.sum(F.when(F.col("_covered"), F.col("_rows"))), F.lit(0)).alias("covered"),
     )
     return per_region.select(
-        "REGION", "machines", "covered", (F.col("machines") - F.col("covered")).alias("uncovered")
+        "REGION",
+        F.col("machines").cast("long").alias("machines"),
+        F.col("covered").cast("long").alias("covered"),
+        (F.col("machines") - F.col("covered")).cast("long").alias("uncovered"),
     )
 
 
