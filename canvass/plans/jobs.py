@@ -255,10 +255,9 @@ def scrape_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "upsert")
     query = upsert.start_upsert(
         spark,
-        root,
+        tables.table_glob(root, tables.PRECINCT_RESULTS),
         f"{base}/target",
         f"{base}/checkpoint",
-        file_pattern=tables.PRECINCT_RESULTS + ".parquet",
     )
     query.awaitTermination()
     return upsert.read_target(spark, f"{base}/target")

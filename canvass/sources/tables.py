@@ -23,6 +23,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A path pattern that matches exactly ``<name>.parquet``, a file or a folder.
+
+    File streams need a folder or a pattern rather than a single file; the
+    bracketed last letter makes a pattern that matches only the table itself,
+    whether it is one Parquet file or a folder of part files.
+    """
+    path = table_path(root, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table; projections and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))

@@ -108,8 +108,9 @@ def start_upsert(
 ) -> StreamingQuery:
     """Start streaming the files under ``source_path`` into the target table.
 
-    ``source_path`` is a folder of Parquet files; new files are picked up
-    as they arrive, and ``file_pattern`` keeps only matching file names. An
+    ``source_path`` is a folder of Parquet files or a path pattern; new files
+    are picked up as they arrive, and ``file_pattern`` keeps only matching
+    file names. An
     empty target is created on first start. With ``available_now`` the query
     processes what is there and stops; otherwise it keeps running, on a
     ``trigger_interval`` such as "1 minute" when one is given.

@@ -94,3 +94,13 @@ def test_late_rows_replace_only_when_preferred(spark, scratch):
     assert merge([same_time_smaller_source, local]) == {
         (1, "A"): (5, "2025-05-14 00:00:00", "m1")
     }
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small, scratch):
+    from canvass.plans import jobs
+
+    root = os.path.join(scratch, "data")
+    raw = tables.precinct_results(spark, small)
+    raw.repartition(3).write.parquet(tables.table_path(root, "precinct_results"))
+    got = jobs.scrape_upsert_stream(spark, root)
+    assert rows_of(got) == rows_of(wh.clean_long(raw))
