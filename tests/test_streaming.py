@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -25,10 +26,15 @@ def _split(spark, df, folder, parts):
 
 
 def _move_in(paths, source):
+    """Add the part files of ``paths`` to the stream's source folder (stream stopped)."""
     for path in paths:
         for name in os.listdir(path):
             if name.endswith(".parquet"):
-                os.link(os.path.join(path, name), os.path.join(source, os.path.basename(path) + "-" + name))
+                target = os.path.join(source, os.path.basename(path) + "-" + name)
+                try:
+                    os.link(os.path.join(path, name), target)
+                except OSError:
+                    shutil.copyfile(os.path.join(path, name), target)
 
 
 def test_upsert_matches_batch_cleaning_across_restarts(spark, small, scratch):
