@@ -21,7 +21,8 @@ WHITESPACE = (
 _BALLOT_NUMBER = r"^\p{Nd}+\.*$"
 
 # A label ending in one bracketed group with no ')' inside, e.g. "DOE (ABC)".
-_TRAILING_GROUP = rf"^(.*?){WHITESPACE}*\(([^)]+)\){WHITESPACE}*$"
+# The name part may hold any character but a newline.
+_TRAILING_GROUP = rf"^([^\n]*?){WHITESPACE}*\(([^)]+)\){WHITESPACE}*$"
 
 
 def _col(c: Column | str) -> Column:

@@ -43,6 +43,7 @@ def test_senate_name_and_party(spark):
         ("7 DOE (A) (B C )  ", ("DOE (A)", "B C")),
         ("7 DOE  (A (B)", ("DOE", "A (B")),
         ("7. DOE, J. JR. (ABC)", ("DOE, J. JR.", "ABC")),
+        ("7 DOE\rX (ABC)", ("DOE X", "ABC")),
     ]
     name, party = names.senate_name_party("s")
     got = _one(spark, [(c,) for c, _ in cases], "s string", name, party)
