@@ -230,6 +230,17 @@ def land_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landing_contest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Land the long results, then load only the national-contest rows back.
+
+    The contest filter is pushed to the landing table's scan, as a cleaning
+    job reads it.
+    """
+    path = work_path(spark, "landing-contests")
+    landing.land_append(tables.precinct_results(spark, root), path)
+    return landing.landing_scan_contests(spark, path, list(DEFAULT_RULES.national_contests))
+
+
 def load_region_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundary features keyed by region name, matched to region codes."""
     return boundaries.region_features(
@@ -328,3 +339,7 @@ SELECT region AS REGION, province AS PROVINCE, municipality AS MUNICIPALITY,
             WHEN region = 'LAV' THEN 'lav' ELSE 'domestic' END AS VOTING_MODE
 FROM senate_returns
 """
+
+LANDING_CONTEST_ROWS_SQL = (
+    "SELECT * FROM precinct_results WHERE Position IN ('Senator', 'Party List')"
+)
