@@ -114,3 +114,28 @@ def senate_results_report(spark: SparkSession, database: str) -> DataFrame:
 def partylist_results_report(spark: SparkSession, database: str) -> DataFrame:
     """The labelled party-list results table, from the stored mart."""
     return rankings.partylist_results_report(table(spark, database, "partylist_rankings"))
+
+
+STORED_MODELS: tuple[str, ...] = (
+    "stage_results",
+    "stage_ballots",
+    "dim_precinct",
+    "dim_candidate",
+    "fact_votes",
+    "fact_ballots",
+    "senate_votes_long",
+    "partylist_votes_long",
+    "senate_rankings",
+    "partylist_rankings",
+)
+
+
+def table_presence(spark: SparkSession, database: str) -> DataFrame:
+    """(table_name, present) for every model the warehouse build stores.
+
+    Only catalog lookups run on the driver; no table is read.
+    """
+    rows = [
+        (name, spark.catalog.tableExists(f"`{database}`.`{name}`")) for name in STORED_MODELS
+    ]
+    return spark.createDataFrame(rows, "table_name string, present boolean")

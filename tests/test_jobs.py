@@ -184,3 +184,13 @@ def test_stored_marts_answer_like_the_raw_returns(spark, small):
         (stored.partylist_results_report, contests.partylist_results_report),
     ):
         assert rows_of(stored_fn(spark, "canvass_marts")) == rows_of(raw_fn(spark, small))
+
+
+def test_stored_tables_are_present(spark, small):
+    from canvass.plans import stored
+
+    jobs.build_warehouse(spark, small, "canvass_presence")
+    present = {r.table_name: r.present for r in stored.table_presence(spark, "canvass_presence").collect()}
+    assert set(present) == set(stored.STORED_MODELS) and all(present.values())
+    missing = {r.present for r in stored.table_presence(spark, "canvass_nowhere").collect()}
+    assert missing == {False}
