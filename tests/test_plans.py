@@ -51,3 +51,11 @@ def test_dedup_combines_before_the_shuffle(spark, small):
     plan = _plan(warehouse.stage_results(spark, small))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_wide_party_list_scans_stay_vectorized(spark, small):
+    df = contests.partylist_rankings_all_modes(spark, small)
+    df.collect()
+    plan = _plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "partylist" in line]
+    assert scans and all("Batched: true" in line for line in scans)
