@@ -104,6 +104,7 @@ STORED_QUESTIONS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="canvass", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("clean-long", help="clean the long results and write them")

@@ -19,6 +19,7 @@ def quoted(name: str) -> str:
 
 
 def col(name: str) -> Column:
+    """A column reference by literal name (dots and spaces allowed)."""
     return F.col(quoted(name))
 
 
@@ -34,6 +35,7 @@ def rename_all(df: DataFrame, rename: Callable[[str], str]) -> DataFrame:
 
 
 def without_dots(name: str) -> str:
+    """The name with every '.' removed."""
     return name.replace(".", "")
 
 
@@ -61,4 +63,5 @@ def headers_upper(df: DataFrame) -> DataFrame:
 
 
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select columns by literal name."""
     return df.select(*[col(n) for n in names])

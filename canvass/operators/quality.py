@@ -28,6 +28,7 @@ class ValidationError(ValueError):
 
 
 def bigint_columns(df: DataFrame) -> list[str]:
+    """Names of the 64-bit integer columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType)]
 
 

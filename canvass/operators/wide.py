@@ -28,6 +28,7 @@ COLUMN_CHUNK = 90
 
 
 def chunks(columns: Sequence[str], size: int = COLUMN_CHUNK) -> list[list[str]]:
+    """Split columns into consecutive groups of at most ``size``."""
     return [list(columns[i : i + size]) for i in range(0, len(columns), size)] or [[]]
 
 
@@ -44,6 +45,7 @@ def vote_columns(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> list[st
 
 
 def region_column(df: DataFrame) -> str:
+    """The region column's name in raw, cleaned or long spelling."""
     for name in ("region", "REGION", "Region"):
         if name in df.columns:
             return name

@@ -16,6 +16,7 @@ from canvass.operators import rankings, regional, warehouse
 
 
 def table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A stored model by name."""
     return spark.table(f"`{database}`.`{name}`")
 
 

@@ -20,6 +20,7 @@ WIDE_SOURCES: tuple[str, ...] = (SENATE_RETURNS, PARTYLIST_RETURNS)
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a table is stored in a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -40,30 +41,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def senate_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Wide senate returns."""
     return read_table(spark, root, SENATE_RETURNS)
 
 
 def partylist_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Wide party-list returns."""
     return read_table(spark, root, PARTYLIST_RETURNS)
 
 
 def wide_returns(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """One of the two wide tables, by name."""
     if source not in WIDE_SOURCES:
         raise ValueError(f"unknown wide source {source!r}; use one of {WIDE_SOURCES}")
     return read_table(spark, root, source)
 
 
 def precinct_results(spark: SparkSession, root: str) -> DataFrame:
+    """Long scraped results."""
     return read_table(spark, root, PRECINCT_RESULTS)
 
 
 def ballot_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Header text of the wide vote columns."""
     return read_table(spark, root, BALLOT_HEADERS)
 
 
 def region_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Display names of the region codes."""
     return read_table(spark, root, REGION_LOOKUP)
 
 
 def region_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """The region boundary document."""
     return read_table(spark, root, REGION_BOUNDARIES)
