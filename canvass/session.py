@@ -76,10 +76,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+WORK_FOLDER = "canvass-work"
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for scratch output."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/canvass-work/{name}-{uuid.uuid4().hex}"
+    return f"{root}/{WORK_FOLDER}/{name}-{uuid.uuid4().hex}"
+
+
+def remove_work_path(spark: SparkSession, path: str) -> bool:
+    """Delete a scratch path made by ``work_path`` once nothing reads it.
+
+    Refuses any path outside this session's work folder. Uses the Hadoop
+    file system of the path, so it works on shared storage too; returns
+    False where the session gives no access to it (Spark Connect clients).
+    """
+    root = checkpoint_root(spark).rstrip("/") + f"/{WORK_FOLDER}/"
+    if not path.startswith(root) or "/../" in path:
+        raise ValueError(f"{path!r} is not a scratch path of this session")
+    sc = _context(spark)
+    if sc is None:
+        return False
+    jvm = sc._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    return bool(fs.delete(hadoop_path, True))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -97,7 +119,9 @@ def materialize_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 
     Cuts lineage like ``materialize`` but stores compressed columns, so later
-    reads prune columns and push filters; partitioning is not kept.
+    reads prune columns and push filters; partitioning is not kept. The
+    result's ``inputFiles()`` lie under one folder that ``remove_work_path``
+    may delete once nothing reads the result any more.
     """
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)

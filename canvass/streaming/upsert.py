@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import results
 from canvass.operators.columns import headers_upper
-from canvass.session import materialize_table
+from canvass.session import remove_work_path, work_path
 from canvass.sources.schemas import LONG_RESULTS_SCHEMA
 
 BUCKET = "_bucket"
@@ -85,13 +85,18 @@ def _merge_into(arriving: DataFrame, target_path: str, num_buckets: int) -> None
     # lets every bucket be merged and written by one task, one file each.
     by_bucket = both.repartition(len(touched), BUCKET)
     merged = results.latest_scrape(by_bucket, key=(BUCKET, "PRECINCT_CODE", "CANDIDATE_NAME"))
-    merged = materialize_table(merged, "upsert-merge")
+    scratch = work_path(spark, "upsert-merge")
+    merged.write.parquet(scratch)
     (
-        merged.write.mode("overwrite")
+        spark.read.parquet(scratch)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(target_path)
     )
+    # The merged copy was only needed for this write; a long-running stream
+    # would otherwise keep one per batch.
+    remove_work_path(spark, scratch)
 
 
 def start_upsert(

@@ -23,3 +23,19 @@ def test_materialized_frames_keep_their_rows(spark):
 def test_build_session_turns_on_adaptive_execution(spark):
     built = session.build_session()
     assert built.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_scratch_paths_can_be_removed_and_nothing_else(spark):
+    import os
+
+    import pytest
+
+    path = session.work_path(spark, "removable")
+    spark.range(3).write.parquet(path)
+    assert session.remove_work_path(spark, path)
+    local = path.replace("file:", "")
+    assert not os.path.exists(local)
+    with pytest.raises(ValueError):
+        session.remove_work_path(spark, "/tmp/not-a-scratch-path")
+    with pytest.raises(ValueError):
+        session.remove_work_path(spark, session.checkpoint_root(spark) + "/canvass-work/../x")

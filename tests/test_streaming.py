@@ -110,3 +110,18 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small, scratch):
     raw.repartition(3).write.parquet(tables.table_path(root, "precinct_results"))
     got = jobs.scrape_upsert_stream(spark, root)
     assert rows_of(got) == rows_of(wh.clean_long(raw))
+
+
+def test_merge_leaves_no_scratch_behind(spark, small, scratch):
+    from canvass import session
+
+    work = session.checkpoint_root(spark).replace("file:", "").rstrip("/") + "/canvass-work"
+
+    def merges():
+        return {n for n in os.listdir(work) if n.startswith("upsert-merge")} if os.path.isdir(work) else set()
+
+    before = merges()
+    target = os.path.join(scratch, "target")
+    upsert.create_target(spark, target)
+    upsert.merge_batch(tables.precinct_results(spark, small), target, num_buckets=4)
+    assert merges() == before
