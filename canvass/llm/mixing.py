@@ -198,7 +198,8 @@ def mix_sources(
             F.col("_blocks"),
         ).alias("block"),
     )
-    mix = slots.join(pieces, ["_key", "block"]).select(
+    # Spark sees only the few sources that the slots come from and would broadcast them.
+    mix = slots.hint("merge").join(pieces, ["_key", "block"]).select(
         "shard", "slot", "epoch", "doc_id", "first_word", "words"
     )
     return described, mix

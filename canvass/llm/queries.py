@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, language, mixing, quality, toxicity, url_templates, vector_search
+from canvass.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    quality,
+    toxicity,
+    url_templates,
+    vector_search,
+)
 from canvass.llm.columns import ascii_lower, hash_part
 from canvass.sources.tables import read_table
 
@@ -75,3 +84,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language.predict_languages(docs, language.fit_languages(docs.filter(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), words=2, percent=80)
