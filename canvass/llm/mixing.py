@@ -222,7 +222,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     _, mix = mix_sources(docs, **settings)
     drawn = mix.groupBy("doc_id", "epoch").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts")
-    )
+    ).drop("epoch")
     lead = F.regexp_extract("text", f"^[{SPACE}]*", 0)
     words = F.split(F.expr("substring(text, length(_lead) + 1)"), f"(?<=[{SPACE}])(?=[^{SPACE}])")
     cut = F.transform(

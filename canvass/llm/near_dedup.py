@@ -34,7 +34,9 @@ _PREFIX, _ORDER = 4, 4
 _SKETCH = 64
 #: Nearest earlier sets of its region that a set is compared with, and the most it is paired with.
 _WINDOW = 768
-_PARTNERS = 4
+_PARTNERS = 12
+#: With a best partner of at least this estimate, so many partners are enough.
+_SURE = ((0.97, 1), (0.9, 4))
 #: How far a sketch's estimate may fall below the similarity asked for: over three standard errors.
 _SLACK = 0.17
 _SEEDS = np.random.default_rng(41).integers(1, 2**32, (2, TREES * (_PREFIX + _ORDER)), dtype="uint64").astype("uint32")
@@ -81,8 +83,9 @@ def _sign(words: int):
 def _likely_pairs(sketches: np.ndarray, fresh: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (later, earlier) of one region whose sketches agree well enough.
 
-    Each set from ``fresh`` on gets its best partners; one is enough when it is
-    all but equal.
+    Each set from ``fresh`` on gets its best partners. A set that is all but
+    equal to one needs no other; a set at the edge of a crowd, where few of many
+    likely partners are similar enough, gets the most.
     """
     later, earlier = [], []
     for start in range(fresh, len(sketches), 128):
@@ -95,7 +98,8 @@ def _likely_pairs(sketches: np.ndarray, fresh: int, least: float) -> tuple[np.nd
         best = np.argsort(-agree, axis=1, kind="stable")[:, :_PARTNERS]
         score = np.take_along_axis(agree, best, axis=1)
         wanted = score >= least
-        wanted[:, 1:] &= score[:, :1] < 0.97
+        for sure, enough in _SURE:
+            wanted[:, enough:] &= score[:, :1] < sure
         row, column = np.nonzero(wanted)
         later.append(rows[row])
         earlier.append(columns[best[row, column]])

@@ -6,10 +6,13 @@ Every function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import (
+    bpe,
     exact_dedup,
     language,
     mixing,
@@ -18,8 +21,10 @@ from canvass.llm import (
     toxicity,
     url_templates,
     vector_search,
+    warc,
 )
 from canvass.llm.columns import ascii_lower, hash_part
+from canvass.session import materialize_table, work_path
 from canvass.sources.tables import read_table
 
 URL_RULES = (
@@ -31,6 +36,11 @@ URL_RULES = (
 )
 
 
+def default_tokenizer() -> str:
+    """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
     return url_templates.judge_urls(read_table(spark, root, "pages"), URL_RULES)
@@ -89,3 +99,41 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), words=2, percent=80)
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page as WARC and list what the archives hold."""
+    path = work_path(spark, "warc")
+    warc.write_warc(read_table(spark, root, "pages"), path)
+    records = materialize_table(
+        warc.read_warc(spark, path).select(
+            F.regexp_extract("record_id", "([0-9-]+)>$", 1).cast("long").alias("page_id"),
+            F.col("type").alias("record_type"),
+            F.regexp_extract("refers_to", "([0-9-]+)>$", 1).cast("long").alias("refers_to"),
+            "payload_bytes",
+            "payload_digest",
+        ),
+        "warc-records",
+    )
+    revisited = records.filter("record_type = 'response'").select(
+        F.col("page_id").alias("_page"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest")
+    )
+    return records.join(revisited, records["refers_to"] == revisited["_page"], "left").select(
+        "page_id",
+        F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("_digest", "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the text they decode to."""
+    tokenizer = bpe.load_tokenizer(tokenizer_file or default_tokenizer())
+    encoded = bpe.encode_documents(read_table(spark, root, "documents"), tokenizer)
+    return bpe.decode_documents(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
