@@ -146,9 +146,10 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
                 [batch.column("doc_id"), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "shingles"]
             )
 
+    # The ids grow with the corpus, so they are never broadcast, however few they seem.
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = materialize_table(
-        docs.select("doc_id", "text").join(named, "doc_id")
+        docs.select("doc_id", "text").join(named.hint("merge"), "doc_id")
         .mapInArrow(sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]),
         "shingle-sets",
     )
