@@ -13,18 +13,19 @@ decoder puts a blank between pieces; others are refused.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text in a block at most, unless one document is longer.
 _BLOCK_BYTES = 48 * 1024 * 1024
-_BATCH = 20_000
 
 
 def load_tokenizer(path: str) -> str:
@@ -49,81 +50,121 @@ def _tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Block number, document ids, words of each document, word codes and distinct words."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes; bytes of equal weight lie together, which packs better."""
+    planes = numbers.astype("int32").view("uint8").reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), "uint8").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("int32").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple]:
+    """Number, document ids, words per document, word codes, distinct words and their parts.
+
+    Distinct words are in the order of their part, and codes count in that order.
+    """
     for batch in batches:
         texts = pc.fill_null(batch.column("text"), "").cast(pa.large_string())
         size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        part = size // _BLOCK_BYTES
-        cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [len(part)]
+        cuts = [*np.flatnonzero(np.diff(size // _BLOCK_BYTES, prepend=-1)).tolist(), len(size)]
         for first, last in zip(cuts[:-1], cuts[1:], strict=True):
             ids = batch.column("doc_id").slice(first, last - first)
-            words = pc.ascii_split_whitespace(texts.slice(first, last - first))
-            coded = words.flatten().dictionary_encode()
-            lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype("int32")
-            codes = coded.indices.to_numpy().astype("int32")
+            split = pc.ascii_split_whitespace(texts.slice(first, last - first))
+            lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+            coded = split.flatten().dictionary_encode()
+            part = pa.array([xxhash.xxh32_intdigest(word) % parts for word in coded.dictionary.to_pylist()], pa.int32())
+            words = pa.table({"part": part, "word": coded.dictionary})
+            order = pc.sort_indices(words, sort_keys=[("part", "ascending"), ("word", "ascending")]).to_numpy()
+            rank = np.empty(len(order), "int32")
+            rank[order] = np.arange(len(order), dtype="int32")
+            codes = rank[coded.indices.to_numpy()] if len(order) else np.empty(0, "int32")
+            words = words.take(pa.array(order))
+            del split, coded
             number = xxhash.xxh64_intdigest(ids.to_numpy(zero_copy_only=False).tobytes() + codes.tobytes()) >> 1
-            yield number, ids, lengths, codes, coded.dictionary
-
-
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, _, _, _, distinct in _blocks(batches):
-        rows = pa.table(
-            {
-                "block": np.full(len(distinct), number, "int64"),
-                "code": np.arange(len(distinct), dtype="int32"),
-                "word": distinct.cast(pa.string()),
-            }
-        )
-        yield from rows.to_batches(_BATCH)
-
-
-def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, ids, lengths, codes, _ in _blocks(batches):
-        # Bytes of equal weight lie together, which compresses better.
-        planes = codes.view("uint8").reshape(-1, 4).T.tobytes()
-        packed = pa.compress(planes, codec="zstd", asbytes=True)
-        yield pa.record_batch(
-            [
-                pa.array([number]), pa.array([ids.to_pylist()], pa.list_(pa.int64())),
-                pa.array([lengths], pa.list_(pa.int32())), pa.array([len(codes)], pa.int64()), pa.array([packed]),
-            ],
-            names=["block", "doc_ids", "lengths", "words", "codes"],
-        )
+            yield number, ids, lengths, codes, words["word"].to_pylist(), words["part"].to_numpy()
+        pa.default_memory_pool().release_unused()
+
+
+def _block_words(parts: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, _, _, words, part in _blocks(batches, parts):
+            firsts = np.flatnonzero(np.diff(part, prepend=-1))
+            lasts = [*firsts[1:].tolist(), len(words)]
+            # No word holds a line feed.
+            packed = [
+                zstandard.compress("\n".join(words[a:b]).encode()) for a, b in zip(firsts.tolist(), lasts, strict=True)
+            ]
+            yield pa.record_batch(
+                [pa.array(np.full(len(firsts), number, "int64")), pa.array(part[firsts], pa.int32()), pa.array(packed, pa.binary())],
+                names=["block", "part", "words"],
+            )
+
+    return cut
+
+
+def _block_texts(parts: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, ids, lengths, codes, words, _ in _blocks(batches, parts):
+            yield pa.record_batch(
+                [
+                    pa.array([number]), pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([_pack(lengths)]),
+                    pa.array([_pack(codes)]), pa.array([len(words)], pa.int64()),
+                ],
+                names=["block", "doc_ids", "lengths", "codes", "distinct"],
+            )
+
+    return cut
 
 
 def _encode_words(content: str):
+    """Ids of packed words; rows come in the order of ``part``, which holds every use of its words."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(content)
         known: dict[str, list[int]] = {}
+        current = None
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            fresh = list({word for word in words if word not in known})
-            found = tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            known.update(zip(fresh, (f.ids for f in found), strict=True))
-            ids = pa.array([known[word] for word in words], pa.list_(pa.int32()))
-            yield pa.record_batch([batch.column("block"), batch.column("code"), ids], names=["block", "code", "ids"])
+            for row in batch.to_pylist():
+                if row["part"] != current:
+                    current, known = row["part"], {}
+                words = zstandard.decompress(row["words"]).decode().split("\n")
+                fresh = [word for word in words if word not in known]
+                found = tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+                known.update(zip(fresh, (f.ids for f in found), strict=True))
+                ids = [known[word] for word in words]
+                counts = np.fromiter(map(len, ids), "int32", len(ids))
+                flat = np.fromiter(chain.from_iterable(ids), "int32", int(counts.sum()))
+                yield pa.record_batch(
+                    [pa.array([row["block"]]), pa.array([current], pa.int32()), pa.array([_pack(counts)]), pa.array([_pack(flat)])],
+                    names=["block", "part", "counts", "ids"],
+                )
 
     return encode
 
 
 def _place(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a block's words at their positions."""
-    order = np.argsort(words.column("code").to_numpy(), kind="stable")
-    codes, first = np.unique(words.column("code").to_numpy()[order], return_index=True)
-    table = words.column("ids").combine_chunks().take(pa.array(order[first]))
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    # Equal blocks, as repeated rows make them, bring equal words more than once.
+    packed = {row["part"]: row for row in words.to_pylist()}
+    rows = [packed[part] for part in sorted(packed)]
+    empty = np.empty(0, "int32")
+    counts = np.concatenate([empty, *(_unpack(row["counts"]) for row in rows)])
+    ids = np.concatenate([empty, *(_unpack(row["ids"]) for row in rows)])
+    table = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype("int32")), pa.array(ids))
     out = []
     for row in texts.to_pylist():
-        planes = pa.decompress(row["codes"], 4 * row["words"], codec="zstd", asbytes=True)
-        uses = np.frombuffer(planes, "uint8").reshape(4, -1).T.copy().view("int32").ravel()
-        if len(uses) and (not len(codes) or uses.max() != codes[-1] or len(codes) != codes[-1] + 1):
+        if row["distinct"] != len(counts):
             raise RuntimeError("the documents changed while they were encoded; store them first")
-        placed = table.take(pa.array(uses))
-        at = np.concatenate([[0], np.cumsum(pc.list_value_length(placed).to_numpy(zero_copy_only=False))])
-        starts = at[np.concatenate([[0], np.cumsum(row["lengths"])]).astype("int64")].astype("int32")
-        ids = pa.ListArray.from_arrays(pa.array(starts), placed.flatten())
-        out.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": ids}))
-    return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+        codes, lengths = _unpack(row["codes"]), _unpack(row["lengths"])
+        at = np.concatenate([[0], np.cumsum(counts[codes], dtype="int64")])
+        starts = at[np.concatenate([[0], np.cumsum(lengths)])].astype("int32")
+        placed = pa.ListArray.from_arrays(pa.array(starts), table.take(pa.array(codes)).flatten())
+        out.append(pa.table([pa.array(row["doc_ids"], pa.int64()), placed], schema=schema))
+    return pa.concat_tables(out) if out else schema.empty_table()
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -135,13 +176,16 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     added. ``tokenizer`` comes from ``load_tokenizer``.
     """
     texts = docs.select("doc_id", "text")
+    # Words are dealt in more parts than a shuffle has, so that parts stay small and even.
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = (
-        texts.mapInArrow(_block_words, "block long, code int, word string")
-        .repartition("word")
-        .mapInArrow(_encode_words(tokenizer), "block long, code int, ids array<int>")
+        texts.mapInArrow(_block_words(parts), "block long, part int, words binary")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_encode_words(tokenizer), "block long, part int, counts binary, ids binary")
     )
     blocks = texts.mapInArrow(
-        _block_texts, "block long, doc_ids array<long>, lengths array<int>, words long, codes binary"
+        _block_texts(parts), "block long, doc_ids array<long>, lengths binary, codes binary, distinct long"
     )
     return (
         blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_place, "doc_id long, ids array<int>")
