@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text in a block at most, unless one document is longer.
-_BLOCK_BYTES = 48 * 1024 * 1024
+_BLOCK_BYTES = 12 * 1024 * 1024
+_DECODED_AT_ONCE = 250
 
 
 def load_tokenizer(path: str) -> str:
@@ -203,12 +204,13 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         model = _tokenizer(tokenizer)
         pieces = pa.array([model.id_to_token(i) or "" for i in range(model.get_vocab_size())], pa.large_string())
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), _DECODED_AT_ONCE):
+                part = batch.slice(start, _DECODED_AT_ONCE)
                 ids = part.column("ids")
                 starts = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
                 spelled = pa.ListArray.from_arrays(pa.array(starts.astype("int32")), pieces.take(ids.flatten()))
                 text = pc.binary_join(spelled, pa.scalar(" ", pa.large_string())).cast(pa.string())
                 yield pa.record_batch([part.column("doc_id"), ids, text], names=["doc_id", "ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
