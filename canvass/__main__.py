@@ -116,6 +116,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", default=tables.SENATE_RETURNS, choices=tables.WIDE_SOURCES)
     p = sub.add_parser("warehouse", help="build, store and test the warehouse")
     p.add_argument("--data", required=True)
+    p.add_argument("--path", required=True, help="folder to keep the warehouse in")
     p.add_argument("--database", default="canvass")
     p = sub.add_parser("analysis", help="run one named analysis")
     p.add_argument("name", choices=sorted(ANALYSES))
@@ -124,6 +125,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--show", type=int, default=20)
     p = sub.add_parser("ask", help="ask a stored warehouse one question")
     p.add_argument("name", choices=sorted(STORED_QUESTIONS))
+    p.add_argument("--path", required=True, help="folder the warehouse was built in")
     p.add_argument("--database", default="canvass")
     p.add_argument("--data", required=True)
     p.add_argument("--show", type=int, default=20)
@@ -143,8 +145,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "clean-wide":
         jobs.clean_wide_job(tables.wide_returns(spark, args.data, args.source), args.output).show()
     elif args.command == "warehouse":
-        jobs.build_warehouse(spark, args.data, args.database).show(truncate=False)
+        jobs.build_warehouse(spark, args.data, args.database, args.path).show(truncate=False)
     elif args.command == "ask":
+        jobs.open_warehouse(spark, args.path, args.database)
         question = getattr(stored, args.name)
         if STORED_QUESTIONS[args.name]:
             df = question(spark, args.database, tables.region_lookup(spark, args.data))

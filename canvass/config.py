@@ -53,6 +53,18 @@ SENATOR = "Senator"
 PARTY_LIST = "Party List"
 NATIONAL_CONTESTS: tuple[str, ...] = (SENATOR, PARTY_LIST)
 
+# Cleaned spelling of the wide metadata columns whose names join several words.
+CLEAN_HEADERS: dict[str, str] = {
+    "machineId": "MACHINE_ID",
+    "registeredVoters": "REGISTERED_VOTERS",
+    "actualVoters": "ACTUAL_VOTERS",
+    "validBallot": "VALID_BALLOT",
+    "overVotes": "OVER_VOTES",
+    "underVotes": "UNDER_VOTES",
+    "validVotes": "VALID_VOTES",
+    "obtainedVotes": "OBTAINED_VOTES",
+}
+
 # Metadata columns of the wide returns, in their stored order; every other
 # column of a wide table is a vote column.
 WIDE_METADATA: tuple[str, ...] = (

@@ -20,10 +20,6 @@ WHITESPACE = (
 # A ballot number: digits, optionally followed by dots ("7", "7.", "12..").
 _BALLOT_NUMBER = r"^\p{Nd}+\.*$"
 
-# A label ending in one bracketed group with no ')' inside, e.g. "DOE (ABC)".
-# The name part may hold any character but a newline.
-_TRAILING_GROUP = rf"^([^\n]*?){WHITESPACE}*\(([^)]+)\){WHITESPACE}*$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -71,21 +67,24 @@ def display_name(c: Column | str) -> Column:
 
 
 def split_party(c: Column | str) -> tuple[Column, Column]:
-    """Split a trailing '(PARTY)' group off a display name.
+    """Split the party, a last pair of brackets that ends the text, off a display name.
 
-    Returns (name, party). A text ending in a bracketed group with non-empty
-    content and no ')' inside gives the text before it, whitespace collapsed,
-    and the trimmed content; any other text is returned with party ''.
+    Returns (name, party). The party opens at the first '(' after any earlier
+    ')'. Without such a pair, with nothing in it, or with a line feed in the
+    name, the text is the name and the party is ''.
     """
     text = _col(c)
-    has_group = text.rlike(_TRAILING_GROUP)
-    name = F.when(
-        has_group, collapse_space(F.regexp_extract(text, _TRAILING_GROUP, 1))
-    ).otherwise(text)
-    party = F.when(
-        has_group, trim_space(F.regexp_extract(text, _TRAILING_GROUP, 2))
-    ).otherwise(F.lit(""))
-    return name, party
+    ended = trim_space(text)
+    inside = F.substr(ended, F.lit(1), F.length(ended) - 1)
+    last = F.substring_index(inside, ")", -1)
+    opening = F.instr(last, "(")
+    party = F.substr(last, opening + 1)
+    name = F.substr(inside, F.lit(1), F.length(inside) - F.length(party) - 1)
+    found = ended.endswith(")") & (opening > 0) & (F.length(party) > 0) & ~name.contains("\n")
+    return (
+        F.when(found, collapse_space(name)).otherwise(text),
+        F.when(found, trim_space(party)).otherwise(F.lit("")),
+    )
 
 
 def senate_name_party(c: Column | str) -> tuple[Column, Column]:

@@ -2,8 +2,8 @@
 
 Percentages are rounded half up from the exact integer ratio, so Spark,
 SQL engines and reruns agree to the last digit: 100 * a / b to p places is
-floor((2 * 100 * 10^p * a + b) / (2 * b)) / 10^p, computed in 64-bit
-integers and returned as a double.
+floor((2 * 100 * 10^p * a + b) / (2 * b)) / 10^p, computed in decimals
+and returned as a double.
 """
 
 from __future__ import annotations
@@ -23,13 +23,21 @@ def _col(c: Column | str | int) -> Column:
     return c if isinstance(c, Column) else F.lit(c)
 
 
+def _half_up(part: Column, whole: Column, scale: int) -> Column:
+    """``scale * part / whole`` rounded half up to a whole number, exactly; ``whole`` is not 0.
+
+    The floor of (2 * scale * part + whole) / (2 * whole), in decimals of 38 digits.
+    """
+    sign = F.when(whole < 0, F.lit(-1)).otherwise(F.lit(1))
+    part, whole = (c.cast("decimal(20,0)") * sign.cast("decimal(1,0)") for c in (part, whole))
+    above = (part * F.lit(2 * scale).cast("decimal(12,0)") + whole).cast("decimal(38,0)")
+    below = (whole * F.lit(2).cast("decimal(1,0)")).cast("decimal(38,0)")
+    return F.call_function("div", above - F.pmod(above, below), below)
+
+
 def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """100 * part / whole rounded half up to ``places``; NULL when whole is 0 or NULL."""
-    part, whole = _col(part), _col(whole)
-    scale = 10**places
-    numerator = part.cast("long") * F.lit(2 * 100 * scale) + whole.cast("long")
-    quotient = F.call_function("div", numerator, whole.cast("long") * F.lit(2))
-    return F.when(whole != 0, quotient.cast("double") / F.lit(float(scale)))
+    return percent_units(part, whole, places).cast("double") / F.lit(float(10**places))
 
 
 def percent_or_zero(part: Column | str, whole: Column | str, places: int = 2) -> Column:
@@ -72,8 +80,7 @@ def percent_units(part: Column | str, whole: Column | str, places: int = 2) -> C
     Summing these integers is exact and independent of summation order.
     """
     part, whole = _col(part), _col(whole)
-    numerator = part.cast("long") * F.lit(2 * 100 * 10**places) + whole.cast("long")
-    return F.when(whole != 0, F.call_function("div", numerator, whole.cast("long") * F.lit(2)))
+    return F.when(whole != 0, _half_up(part, whole, 100 * 10**places))
 
 
 def millions_label(c: Column | str, places: int = 2) -> Column:
@@ -83,7 +90,7 @@ def millions_label(c: Column | str, places: int = 2) -> Column:
     """
     c = _col(c).cast("long")
     scale = 10**places
-    units = F.call_function("div", c * F.lit(2 * scale) + F.lit(1_000_000), F.lit(2_000_000))
+    units = _half_up(c, F.lit(1_000_000), scale)
     return F.when(
         c.isNotNull(), F.format_string(f"%.{places}fM", units.cast("double") / F.lit(float(scale)))
     )

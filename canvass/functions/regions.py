@@ -50,13 +50,6 @@ def abbreviation(c: Column | str) -> Column:
     return expr.otherwise(c)
 
 
-def bounded_lookup(lookup: DataFrame, codes: Sequence[str] = REGION_CODES) -> DataFrame:
-    """The region lookup restricted to valid codes: at most one row per code.
-
-    The restriction proves the size bound that makes broadcasting it safe.
-    """
-    return F.broadcast(
-        lookup.where(F.col("region_code").isin(list(codes))).select(
-            "region_code", "geo_name", "short_name"
-        )
-    )
+def region_names(lookup: DataFrame) -> DataFrame:
+    """Code, boundary name and short name of every region in the lookup."""
+    return lookup.select("region_code", "geo_name", "short_name")

@@ -6,12 +6,13 @@ reference to a column by name goes through ``quoted``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.config import CLEAN_HEADERS
+
 
 def quoted(name: str) -> str:
     """Backtick-quote a column name so dots and spaces are taken literally."""
@@ -39,12 +40,9 @@ def without_dots(name: str) -> str:
     return name.replace(".", "")
 
 
-_CAMEL_BOUNDARY = re.compile(r"(?<=[a-z])(?=[A-Z])")
-
-
-def snake_upper(name: str) -> str:
-    """'machineId' -> 'MACHINE_ID': '_' at each lower-to-upper step, then upper case."""
-    return _CAMEL_BOUNDARY.sub("_", name).upper()
+def clean_header(name: str) -> str:
+    """The cleaned spelling declared for a metadata column; other names in upper case."""
+    return CLEAN_HEADERS.get(name, name.upper())
 
 
 def strip_header_dots(df: DataFrame) -> DataFrame:
@@ -53,8 +51,8 @@ def strip_header_dots(df: DataFrame) -> DataFrame:
 
 
 def headers_snake_upper(df: DataFrame) -> DataFrame:
-    """Rename camelCase columns to UPPER_SNAKE case."""
-    return rename_all(df, snake_upper)
+    """Give every column its cleaned spelling."""
+    return rename_all(df, clean_header)
 
 
 def headers_upper(df: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from canvass.functions import names, numeric, regions
 from canvass.operators import warehouse as wh
 from canvass.operators import wide
 from canvass.operators.columns import col
-from canvass.operators.warehouse import broadcast_if_small
 
 
 def mapped_precincts(precincts: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
@@ -34,7 +33,7 @@ def votes_by_region(
     rules: ElectionRules = DEFAULT_RULES,
 ) -> DataFrame:
     """(REGION, TOTAL_VOTES) over the star for the candidates that pass the filter."""
-    chosen = broadcast_if_small(candidates.where(candidate_filter).select("CANDIDATE_ID"))
+    chosen = candidates.where(candidate_filter).select("CANDIDATE_ID")
     per_precinct = (
         votes.join(chosen, "CANDIDATE_ID")
         .groupBy("PRECINCT_ID")
@@ -60,8 +59,8 @@ def staged_votes_by_region(
     """
     precinct_tuples = staged.select(*wh.PRECINCT_COLUMNS).distinct()
     # A ballot has few candidates, so every name carries a large share of the
-    # rows: the names are broadcast (after counting them), never shuffled on.
-    chosen = broadcast_if_small(
+    # rows; adaptive execution broadcasts the names or splits the hot ones.
+    chosen = (
         staged.select(*wh.CANDIDATE_COLUMNS)
         .distinct()
         .where(candidate_filter)
@@ -89,7 +88,7 @@ def label_regions(
     rules: ElectionRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per-region votes with the boundary name; regions without one are dropped."""
-    names_ = regions.bounded_lookup(lookup, rules.region_codes)
+    names_ = regions.region_names(lookup)
     joined = by_region.join(names_, by_region["REGION"] == names_["region_code"])
     return joined.where(F.col("geo_name").isNotNull()).select(
         "REGION", "TOTAL_VOTES", F.col("geo_name").alias("GEO_REGION")
@@ -100,7 +99,7 @@ def breakdown_shares(
     by_region: DataFrame, lookup: DataFrame, rules: ElectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each region's share of a candidate's votes, with display names."""
-    names_ = regions.bounded_lookup(lookup, rules.region_codes)
+    names_ = regions.region_names(lookup)
     joined = by_region.join(names_, by_region["REGION"] == names_["region_code"], "left")
     everything = Window.partitionBy()
     return joined.select(
@@ -126,7 +125,7 @@ def regional_votes(
     by_region = votes_by_region(
         votes, precincts, candidates, F.col("POSITION") == F.lit(position), rules
     )
-    names_ = regions.bounded_lookup(lookup, rules.region_codes)
+    names_ = regions.region_names(lookup)
     joined = by_region.join(names_, by_region["REGION"] == names_["region_code"])
     return joined.where(F.col("geo_name").isNotNull()).select(
         "REGION", "TOTAL_VOTES", F.col("geo_name").alias("GEO_REGION")
@@ -181,7 +180,7 @@ def region_ranking(
     """Regions ranked by votes, scaled to the leading region (1 place), short names."""
     order = Window.orderBy(F.col("TOTAL_VOTES").desc(), F.col("REGION").asc())
     everything = Window.partitionBy()
-    names_ = regions.bounded_lookup(lookup, rules.region_codes)
+    names_ = regions.region_names(lookup)
     joined = regional.join(names_, regional["REGION"] == names_["region_code"], "left")
     return joined.select(
         F.row_number().over(order).cast("long").alias("RANK"),

@@ -1,17 +1,16 @@
 """Operators on the long scraped results: contest filter and latest-scrape dedup.
 
 The same (Precinct_Code, Candidate_Name) can be scraped many times, and one
-machine may hold a large share of all rows. Deduplication therefore is an
-aggregation, not a window: ``max`` over a struct whose leading fields encode
-the preference is computed partially on every map task before the shuffle,
-so a hot key never gathers all its rows in one task.
+machine may hold a large share of all rows. Deduplication keeps the first row of
+a window; since only that row is asked for, every task drops all but its own
+best row of a key before the shuffle, and a hot key never gathers in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_RULES, ElectionRules
@@ -27,35 +26,15 @@ def national_contests(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> Da
     return df.where(F.col(position).isin(list(rules.national_contests)))
 
 
-def descending_text(c: Column) -> Column:
-    """A text whose ascending order is the descending code-point order of ``c``.
-
-    Each UTF-8 byte becomes two hex digits mapped in reverse ('0'->'p' ...
-    'F'->'a'), and a final 'z' makes a prefix sort after its extensions.
-    """
-    return F.concat(F.translate(F.hex(c), "0123456789ABCDEF", "ponmlkjihgfedcba"), F.lit("z"))
-
-
-_PREFERENCE_SOURCES: tuple[tuple[str, str], ...] = (
-    ("SCRAPED_AT", "_p_scraped_at"),
-    ("VOTES", "_p_votes"),
-    ("TOTAL_VOTES", "_p_total_votes"),
-)
-
-
 def scrape_preference(df: DataFrame) -> list[Column]:
-    """Fields whose struct maximum is the preferred scrape of a key.
+    """Sort order that puts the preferred scrape of a key first.
 
     Greatest Scraped_At (text order), then greatest Votes, then greatest
     Total_Votes, then the smallest Source with NULL last.
     """
-    names = {c.upper(): c for c in df.columns}
-    source = F.col(names["SOURCE"])
-    return [
-        *[F.col(names[upper]).alias(alias) for upper, alias in _PREFERENCE_SOURCES],
-        source.isNotNull().alias("_p_has_source"),
-        descending_text(source).alias("_p_source"),
-    ]
+    names = {c.upper(): F.col(c) for c in df.columns}
+    latest = [names[c].desc_nulls_last() for c in ("SCRAPED_AT", "VOTES", "TOTAL_VOTES")]
+    return [*latest, names["SOURCE"].asc_nulls_last()]
 
 
 def latest_scrape(
@@ -65,37 +44,23 @@ def latest_scrape(
 
     Ties left after the preference are broken by the remaining columns in
     table order, greatest first, so the result is the same on every run and
-    every partitioning. The struct carries each column once: the key comes
-    from the group and the preference columns from the preference fields.
-
-    With ``keep``, only the key and those columns are returned, and columns
-    after the last kept one (in table order) are left out of the struct:
-    they could only choose between rows whose returned values are equal, so
-    the result equals projecting the full deduplication, with less to sort.
+    every partitioning. With ``keep``, only the key and those columns are
+    returned; columns after the last kept one could only choose between rows
+    whose returned values are equal, and are not read.
     """
     upper = {c.upper(): c for c in df.columns}
     if key is None:
         key = (upper["PRECINCT_CODE"], upper["CANDIDATE_NAME"])
-    from_preference = {upper[u]: alias for u, alias in _PREFERENCE_SOURCES}
-    rest = [c for c in df.columns if c not in key and c not in from_preference]
+    ranked = {upper[c] for c in ("SCRAPED_AT", "VOTES", "TOTAL_VOTES")}
+    rest = [c for c in df.columns if c not in key and c not in ranked]
     outputs = list(df.columns)
     if keep is not None:
         outputs = [c for c in df.columns if c in key or c in keep]
         kept_rest = [i for i, c in enumerate(rest) if c in keep]
         rest = rest[: kept_rest[-1] + 1] if kept_rest else []
-    payload = [F.col(c).alias(f"_c{i}") for i, c in enumerate(rest)]
-    best = df.groupBy(*key).agg(
-        F.max(F.struct(*scrape_preference(df), *payload)).alias("_best")
-    )
-
-    def pick(c: str) -> Column:
-        if c in key:
-            return F.col(c)
-        if c in from_preference:
-            return F.col(f"_best.{from_preference[c]}").alias(c)
-        return F.col(f"_best._c{rest.index(c)}").alias(c)
-
-    return best.select(*[pick(c) for c in outputs])
+    order = [*scrape_preference(df), *[F.col(c).desc_nulls_last() for c in rest]]
+    best = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_place", F.row_number().over(best)).where("_place = 1").select(*outputs)
 
 
 def drop_unreliable_ids(df: DataFrame) -> DataFrame:

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import quality, results, wide
-from canvass.operators.columns import headers_upper, rename_all, snake_upper
+from canvass.operators.columns import headers_upper, rename_all, clean_header
 from canvass.operators.ids import dense_ids
 from canvass.operators.frames import side_by_side, union_all
 
-# Largest dimension (in rows) that joins broadcast; larger ones shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 STAGE_RESULTS_COLUMNS: tuple[str, ...] = (
     "PRECINCT_CODE",
     "REGION",
@@ -53,14 +50,6 @@ PRECINCT_COLUMNS: tuple[str, ...] = (
 CANDIDATE_COLUMNS: tuple[str, ...] = ("CANDIDATE_NAME", "POSITION", "PARTY")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join to the planner.
-
-    Call it on materialised (checkpointed) data, where the count is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def clean_long(long_df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
     """National contests, latest scrape per key, ids dropped, names upper-cased."""
     national = results.national_contests(long_df, rules)
@@ -74,7 +63,7 @@ def clean_wide(wide_df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> Data
     Vote columns keep their names: they are the keys of the header table.
     """
     meta = set(rules.wide_metadata)
-    return rename_all(wide_df, lambda c: snake_upper(c) if c in meta else c)
+    return rename_all(wide_df, lambda c: clean_header(c) if c in meta else c)
 
 
 def stage_results(cleaned_long: DataFrame) -> DataFrame:
@@ -123,8 +112,8 @@ def dim_candidate(staged: DataFrame) -> DataFrame:
 
 def fact_votes(staged: DataFrame, precincts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each staged row with its precinct and candidate ids (NULL when unmatched)."""
-    p = broadcast_if_small(precincts.select("PRECINCT_CODE", "PRECINCT_ID"))
-    c = broadcast_if_small(candidates.select("CANDIDATE_NAME", "CANDIDATE_ID"))
+    p = precincts.select("PRECINCT_CODE", "PRECINCT_ID")
+    c = candidates.select("CANDIDATE_NAME", "CANDIDATE_ID")
     return (
         staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
         .join(p, "PRECINCT_CODE", "left")
@@ -135,7 +124,7 @@ def fact_votes(staged: DataFrame, precincts: DataFrame, candidates: DataFrame) -
 
 def fact_ballots(ballots: DataFrame, precincts: DataFrame) -> DataFrame:
     """Domestic machine measures with the precinct id; NULL where no precinct matches."""
-    p = broadcast_if_small(precincts.select("PRECINCT_CODE", "PRECINCT_ID"))
+    p = precincts.select("PRECINCT_CODE", "PRECINCT_ID")
     joined = ballots.join(p, ballots["MACHINE_ID"] == p["PRECINCT_CODE"], "left")
     return joined.select("PRECINCT_ID", *BALLOT_MEASURES)
 
@@ -188,7 +177,7 @@ def staged_overview(staged: DataFrame) -> DataFrame:
     precinct_tuples = staged.select(*PRECINCT_COLUMNS).distinct()
     candidate_tuples = staged.select(*CANDIDATE_COLUMNS).distinct()
     p_fan = precinct_tuples.groupBy("PRECINCT_CODE").agg(F.count(F.lit(1)).alias("_p"))
-    c_fan = broadcast_if_small(
+    c_fan = (
         candidate_tuples.groupBy("CANDIDATE_NAME").agg(F.count(F.lit(1)).alias("_c"))
     )
     weighted = (

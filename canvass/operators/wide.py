@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.functions import regions
 from canvass.functions.names import contest_label
-from canvass.operators.columns import col, snake_upper
+from canvass.operators.columns import col, clean_header
 from canvass.operators.frames import union_all
 
 MODE_COLUMN = "VOTING_MODE"
@@ -35,7 +35,7 @@ def chunks(columns: Sequence[str], size: int = COLUMN_CHUNK) -> list[list[str]]:
 def metadata_columns(rules: ElectionRules = DEFAULT_RULES) -> set[str]:
     """Metadata names in raw and cleaned spelling, plus the voting-mode tag."""
     raw = set(rules.wide_metadata)
-    return raw | {snake_upper(c) for c in raw} | {MODE_COLUMN}
+    return raw | {clean_header(c) for c in raw} | {MODE_COLUMN}
 
 
 def vote_columns(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> list[str]:

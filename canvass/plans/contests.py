@@ -102,7 +102,7 @@ ranked AS (
 
 _SHARE = (
     "CASE WHEN ALL_VOTES = 0 THEN NULL ELSE "
-    "CAST((20000 * TOTAL_VOTES + ALL_VOTES) // (2 * ALL_VOTES) AS DOUBLE) / 100 END"
+    "CAST(CAST(floor((20000 * TOTAL_VOTES + ALL_VOTES - (((20000 * TOTAL_VOTES + ALL_VOTES) % (2 * ALL_VOTES)) + 2 * ALL_VOTES) % (2 * ALL_VOTES)) // (2 * ALL_VOTES)) AS BIGINT) AS DOUBLE) / 100 END"
 )
 
 _SEATS = (
@@ -147,7 +147,7 @@ ranked AS (
 )
 SELECT partylist, total_votes, rank,
        CASE WHEN all_votes = 0 THEN NULL
-            ELSE CAST((20000 * total_votes + all_votes) // (2 * all_votes) AS DOUBLE) / 100
+            ELSE CAST(CAST(floor((20000 * total_votes + all_votes - (((20000 * total_votes + all_votes) % (2 * all_votes)) + 2 * all_votes) % (2 * all_votes)) // (2 * all_votes)) AS BIGINT) AS DOUBLE) / 100
        END AS vote_percentage,
        CAST(CASE WHEN rank <= 3 THEN 3 WHEN rank <= 6 THEN 2 WHEN rank <= 54 THEN 1 ELSE 0 END
             AS INTEGER) AS seats,
@@ -169,9 +169,6 @@ def _collapse_sql(x: str) -> str:
     return _trim_sql("regexp_replace(" + x + ", '" + _WS + "+', ' ', 'g')")
 
 
-_GROUP = "'^(.*?)" + _WS + r"*\(([^)]+)\)" + _WS + "*$'"
-
-
 def display_sql(x: str) -> str:
     """SQL expression of the display name of label ``x``."""
     t = _trim_sql(x)
@@ -183,24 +180,28 @@ def display_sql(x: str) -> str:
     )
 
 
+def _party_at_sql(d: str) -> str:
+    """Where the bracket of the party opens in display name ``d``; 0 without a party."""
+    t = _trim_sql(d)
+    last = f"list_last(string_split(left({t}, length({t}) - 1), ')'))"
+    return (
+        f"CASE WHEN ends_with({t}, ')') AND strpos({last}, '(') > 0 AND strpos({last}, '(') < length({last})"
+        f" THEN length({t}) - 1 - length({last}) + strpos({last}, '(') ELSE 0 END"
+    )
+
+
 def name_sql(x: str) -> str:
     """SQL expression of the senate display name (party split off) of label ``x``."""
     d = "(" + display_sql(x) + ")"
-    return (
-        "CASE WHEN regexp_matches(" + d + ", " + _GROUP + ") THEN "
-        + _collapse_sql("regexp_extract(" + d + ", " + _GROUP + ", 1)")
-        + " ELSE " + d + " END"
-    )
+    at = _party_at_sql(d)
+    return f"CASE WHEN {at} > 0 THEN {_collapse_sql(f'left({d}, {at} - 1)')} ELSE {d} END"
 
 
 def party_sql(x: str) -> str:
     """SQL expression of the party of senate label ``x`` ('' when there is none)."""
     d = "(" + display_sql(x) + ")"
-    return (
-        "CASE WHEN regexp_matches(" + d + ", " + _GROUP + ") THEN "
-        + _trim_sql("regexp_extract(" + d + ", " + _GROUP + ", 2)")
-        + " ELSE '' END"
-    )
+    at, t = _party_at_sql(d), _trim_sql(d)
+    return f"CASE WHEN {at} > 0 THEN {_trim_sql(f'substr({t}, {at} + 1, length({t}) - {at} - 1)')} ELSE '' END"
 
 
 SENATE_WINNERS_SQL = f"""

@@ -99,6 +99,27 @@ def land_long_results(
     return landing.landing_scan(long_df.sparkSession, landing_path, fmt)
 
 
+#: Where the models lie below the job's folder, and their names.
+WAREHOUSE_FOLDER = "warehouse"
+WAREHOUSE_MODELS = (
+    "stage_results",
+    "stage_ballots",
+    "dim_precinct",
+    "dim_candidate",
+    "fact_votes",
+    "fact_ballots",
+    "senate_votes_long",
+    "partylist_votes_long",
+    "senate_rankings",
+    "partylist_rankings",
+)
+
+
+def open_warehouse(spark: SparkSession, work_root: str, database: str = "canvass") -> None:
+    """Make a warehouse that an earlier session built under ``work_root`` known to this one."""
+    catalog.open_tables(spark, WAREHOUSE_MODELS, database, f"{work_root.rstrip('/')}/{WAREHOUSE_FOLDER}")
+
+
 class WarehouseCheckError(RuntimeError):
     """A warehouse model failed a check; the message names the check."""
 
@@ -132,11 +153,11 @@ def build_warehouse_job(
     senate_clean = spark.read.parquet(f"{root}/clean/senate_returns").drop(wide.MODE_COLUMN)
     partylist_clean = spark.read.parquet(f"{root}/clean/partylist_returns").drop(wide.MODE_COLUMN)
 
-    catalog.ensure_database(spark, database, f"{root}/warehouse")
+    catalog.ensure_database(spark, database)
     stored: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = catalog.store_table(df, name, database)
+        stored[name] = catalog.store_table(df, name, database, f"{root}/{WAREHOUSE_FOLDER}")
         log.info("stored %s.%s", database, name)
         return stored[name]
 
@@ -248,15 +269,21 @@ def load_region_boundaries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, root: str, database: str = "canvass") -> DataFrame:
-    """Build, store and test the warehouse from a data folder; row count per model."""
+def build_warehouse(
+    spark: SparkSession, root: str, database: str = "canvass", work_root: str | None = None
+) -> DataFrame:
+    """Build, store and test the warehouse from a data folder; row count per model.
+
+    The models are kept under ``work_root``, where a later run replaces them,
+    or in the work folder when none is given.
+    """
     return build_warehouse_job(
         spark,
         tables.senate_returns(spark, root),
         tables.partylist_returns(spark, root),
         tables.precinct_results(spark, root),
         tables.ballot_headers(spark, root),
-        work_path(spark, "warehouse"),
+        work_root or work_path(spark, "warehouse"),
         database,
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canvass.config import DEFAULT_RULES, ElectionRules
-from canvass.functions.regions import bounded_lookup
+from canvass.functions.regions import region_names
 from canvass.sources.schemas import BOUNDARY_FEATURE_SCHEMA
 
 BOUNDARY_DOCUMENT_SCHEMA = T.StructType(
@@ -38,5 +38,5 @@ def region_features(
 ) -> DataFrame:
     """Features with the region code whose boundary name matches exactly (else NULL)."""
     names = feature_names(documents)
-    codes = bounded_lookup(lookup, rules.region_codes).select("region_code", "geo_name")
+    codes = region_names(lookup).select("region_code", "geo_name")
     return names.join(codes, "geo_name", "left").select("geo_name", "region_code")

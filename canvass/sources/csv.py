@@ -31,6 +31,8 @@ def _reader(spark: SparkSession, schema: T.StructType):
         .option("escape", '"')
         .option("multiLine", "false")
         .option("nullValue", _NO_NULL_MARKER)
+        # Parse every column, also when few are asked for, so that a malformed number always fails.
+        .option("columnPruning", "false")
     )
 
 
@@ -41,7 +43,14 @@ def read_long_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header; NULL is an empty field and empty text is ''."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def wide_schema(header: Sequence[str], rules: ElectionRules = DEFAULT_RULES) -> T.StructType:

@@ -4,18 +4,13 @@ Scraped rows arrive as an append-only stream of files. Each micro-batch
 keeps the national contests, reduces itself to the preferred row per
 (Precinct_Code, Candidate_Name), and merges into the target table:
 
-* The target is Parquet, partitioned by a hash bucket of the precinct code.
-  A scrape delivers whole machines, so a batch touches the buckets of the
-  machines it carries and rewrites only those (dynamic partition overwrite);
-  the cost of a batch follows the batch, not the table. Size the bucket
-  count so one bucket holds a few hundred megabytes at full scale.
-* The merge keeps, per key, the preferred of the stored and arriving rows.
-  That choice is associative, commutative and idempotent, so the result does
-  not depend on how rows are split into batches or in which order they
-  arrive, and replaying a batch after a failure changes nothing.
-* Progress lives in the stream's checkpoint folder; a restarted query
-  resumes after the last committed batch, and a batch that was merged but
-  not committed is merged again harmlessly.
+* Each batch writes its preferred rows to a folder of its own, named by the
+  batch's number. Nothing stored by another batch is touched, so a crash at any
+  point loses nothing; a replayed batch replaces only its own folder.
+* Reading keeps the preferred row per key over all folders. That choice does
+  not depend on how rows are split into batches or in which order they arrive.
+* Progress lives in the stream's checkpoint folder; a restarted query resumes
+  after the last committed batch.
 """
 
 from __future__ import annotations
@@ -28,75 +23,32 @@ from pyspark.sql.streaming import StreamingQuery
 from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import results
 from canvass.operators.columns import headers_upper
-from canvass.session import remove_work_path, work_path
 from canvass.sources.schemas import LONG_RESULTS_SCHEMA
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+BATCH = "_batch"
 
-# The target: the 16 cleaned columns (ids dropped, names upper-cased) and the bucket.
+# The target: the 16 cleaned columns (ids dropped, names upper-cased) and the batch.
 TARGET_SCHEMA = T.StructType(
     [
         T.StructField(f.name.upper(), f.dataType)
         for f in LONG_RESULTS_SCHEMA.fields
         if f.name not in results.UNRELIABLE_IDS
     ]
-    + [T.StructField(BUCKET, T.IntegerType())]
+    + [T.StructField(BATCH, T.LongType())]
 )
 
 
-def _bucket(num_buckets: int):
-    return F.pmod(F.xxhash64("PRECINCT_CODE"), F.lit(num_buckets)).cast("int")
-
-
 def prepare_batch(batch: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFrame:
     """National rows of a batch, one preferred row per key, in the target's shape."""
     national = results.national_contests(batch, rules)
     return headers_upper(results.drop_unreliable_ids(results.latest_scrape(national)))
 
 
-def merge_batch(
-    batch: DataFrame,
-    target_path: str,
-    num_buckets: int = DEFAULT_BUCKETS,
-    rules: ElectionRules = DEFAULT_RULES,
+def store_batch(
+    batch: DataFrame, batch_id: int, target_path: str, rules: ElectionRules = DEFAULT_RULES
 ) -> None:
-    """Merge one batch into the bucketed target, rewriting only touched buckets.
-
-    The merged buckets are written to the work folder first, so the
-    overwrite never reads the files it replaces.
-    """
-    arriving = prepare_batch(batch, rules).withColumn(BUCKET, _bucket(num_buckets)).persist()
-    try:
-        _merge_into(arriving, target_path, num_buckets)
-    finally:
-        arriving.unpersist()
-
-
-def _merge_into(arriving: DataFrame, target_path: str, num_buckets: int) -> None:
-    spark = arriving.sparkSession
-    touched = [r[BUCKET] for r in arriving.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.schema(TARGET_SCHEMA).parquet(target_path)
-    both = stored.where(F.col(BUCKET).isin(touched)).unionByName(arriving)
-    # Both sides hold at most one row per key, so there is little to combine
-    # before the shuffle; shuffling by bucket (a prefix of the grouping key)
-    # lets every bucket be merged and written by one task, one file each.
-    by_bucket = both.repartition(len(touched), BUCKET)
-    merged = results.latest_scrape(by_bucket, key=(BUCKET, "PRECINCT_CODE", "CANDIDATE_NAME"))
-    scratch = work_path(spark, "upsert-merge")
-    merged.write.parquet(scratch)
-    (
-        spark.read.parquet(scratch)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target_path)
-    )
-    # The merged copy was only needed for this write; a long-running stream
-    # would otherwise keep one per batch.
-    remove_work_path(spark, scratch)
+    """Store a batch's preferred rows, replacing what an earlier try of it left."""
+    prepare_batch(batch, rules).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def start_upsert(
@@ -104,7 +56,6 @@ def start_upsert(
     source_path: str,
     target_path: str,
     checkpoint_path: str,
-    num_buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_pattern: str | None = None,
@@ -128,7 +79,7 @@ def start_upsert(
         reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(source_path)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _batch_id: merge_batch(batch, target_path, num_buckets, rules)
+        lambda batch, batch_id: store_batch(batch, batch_id, target_path, rules)
     ).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -140,9 +91,9 @@ def start_upsert(
 def create_target(spark: SparkSession, target_path: str) -> None:
     """Create an empty target table unless one exists already."""
     empty = spark.createDataFrame([], TARGET_SCHEMA)
-    empty.write.mode("ignore").partitionBy(BUCKET).parquet(target_path)
+    empty.write.mode("ignore").partitionBy(BATCH).parquet(target_path)
 
 
 def read_target(spark: SparkSession, target_path: str) -> DataFrame:
     """The upserted table: one row per key with the 16 cleaned columns."""
-    return spark.read.schema(TARGET_SCHEMA).parquet(target_path).drop(BUCKET)
+    return results.latest_scrape(spark.read.schema(TARGET_SCHEMA).parquet(target_path).drop(BATCH))

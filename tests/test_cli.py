@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from canvass.__main__ import ANALYSES, main
 
@@ -23,10 +25,17 @@ def test_every_analysis_is_callable():
     assert all(callable(fn) for fn in ANALYSES.values())
 
 
-def test_ask_a_stored_warehouse(spark, small, capsys):
-    assert main(["warehouse", "--data", small, "--database", "canvass_cli"]) == 0
-    capsys.readouterr()
-    assert main(["ask", "region_ranking", "--database", "canvass_cli", "--data", small]) == 0
-    assert "PCT_OF_MAX" in capsys.readouterr().out
-    assert main(["ask", "seat_summary", "--database", "canvass_cli", "--data", small]) == 0
-    assert "seats_total" in capsys.readouterr().out
+def _run(*args: str) -> str:
+    """Run the command in a process of its own, which knows no table yet."""
+    done = subprocess.run(
+        [sys.executable, "-m", "canvass", *args], capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    return done.stdout
+
+
+def test_a_warehouse_outlives_its_process_and_can_be_built_again(small, scratch):
+    assert "fact_votes" in _run("warehouse", "--data", small, "--path", scratch)
+    assert "PCT_OF_MAX" in _run("ask", "region_ranking", "--path", scratch, "--data", small)
+    assert "fact_votes" in _run("warehouse", "--data", small, "--path", scratch)
+    assert "seats_total" in _run("ask", "seat_summary", "--path", scratch, "--data", small)

@@ -5,12 +5,14 @@ All candidate labels and region values below are invented for the tests.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from canvass.functions import names, numeric, regions
-from canvass.operators.results import descending_text
 
 
 def _one(spark, rows, schema, *exprs):
@@ -71,6 +73,19 @@ def test_percent_rounds_half_up_from_exact_ratio(spark):
     assert got == [(0.0,)]
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(-(10**17), 10**17), st.integers(-(10**17), 10**17)), min_size=1, max_size=20))
+def test_percent_equals_exact_fractions(spark, pairs):
+    got = _one(spark, pairs, "a long, b long", numeric.percent_units("a", "b"))
+    want = [None if b == 0 else math.floor(Fraction(10000 * a, b) + Fraction(1, 2)) for a, b in pairs]
+    fits = [i for i, w in enumerate(want) if w is None or abs(w) < 2**63]
+    assert [got[i][0] for i in fits] == [want[i] for i in fits]
+
+
+def test_percent_below_zero(spark):
+    assert _one(spark, [(-1, 300)], "a long, b long", numeric.percent("a", "b")) == [(-0.33,)]
+
+
 def test_seat_tiers(spark):
     ranks = [1, 3, 4, 6, 7, 54, 55, 155]
     got = _one(
@@ -114,14 +129,6 @@ def test_region_helpers(spark):
     ]
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.text(max_size=6), min_size=2, max_size=8, unique=True))
-def test_descending_text_reverses_code_point_order(spark, words):
-    df = spark.createDataFrame([(w,) for w in words], "w string")
-    ordered = [r.w for r in df.orderBy(descending_text(F.col("w"))).collect()]
-    assert ordered == sorted(words, key=lambda w: w.encode("utf-8"), reverse=True)
-
-
 def test_millions_labels_round_half_up(spark):
     got = _one(
         spark,

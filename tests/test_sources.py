@@ -12,8 +12,8 @@ from tests import fixtures
 
 
 def test_header_renames():
-    assert columns.snake_upper("validBallot") == "VALID_BALLOT"
-    assert columns.snake_upper("machineId") == "MACHINE_ID"
+    assert columns.clean_header("validBallot") == "VALID_BALLOT"
+    assert columns.clean_header("machineId") == "MACHINE_ID"
     assert columns.without_dots("7. DOE, J. JR.(ABC)") == "7 DOE, J JR(ABC)"
     assert columns.quoted("a`b.c") == "`a``b.c`"
 

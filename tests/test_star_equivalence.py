@@ -48,13 +48,3 @@ def test_build_star_keeps_fact_rows(spark, small):
 def test_narrow_stage_equals_projected_cleaning(spark, odd):
     raw = tables.precinct_results(spark, odd)
     assert rows_of(wh.stage_long(raw)) == rows_of(wh.stage_results(wh.clean_long(raw)))
-
-
-def test_facts_are_the_same_when_dimensions_are_too_big_to_broadcast(spark, small, monkeypatch):
-    m = Models(spark, small)
-    staged, precincts, candidates = m.shared_stage, m.dim_precinct, m.dim_candidate
-    broadcast = rows_of(wh.fact_votes(staged, precincts, candidates))
-    assert wh.broadcast_if_small(candidates, max_rows=0) is candidates
-    monkeypatch.setattr(wh.broadcast_if_small, "__defaults__", (0,))
-    shuffled = wh.fact_votes(staged, precincts, candidates)
-    assert rows_of(shuffled) == broadcast

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from canvass.operators import warehouse as wh
@@ -48,7 +50,7 @@ def test_upsert_matches_batch_cleaning_across_restarts(spark, small, scratch):
 
     _move_in(staged[:2], source)
     first = upsert.start_upsert(
-        spark, source, target, checkpoint, num_buckets=8, max_files_per_trigger=1
+        spark, source, target, checkpoint, max_files_per_trigger=1
     )
     first.awaitTermination()
     partial = upsert.read_target(spark, target).count()
@@ -56,14 +58,14 @@ def test_upsert_matches_batch_cleaning_across_restarts(spark, small, scratch):
 
     _move_in(staged[2:], source)
     second = upsert.start_upsert(
-        spark, source, target, checkpoint, num_buckets=8, max_files_per_trigger=2
+        spark, source, target, checkpoint, max_files_per_trigger=2
     )
     second.awaitTermination()
     final = upsert.read_target(spark, target)
     assert rows_of(final) == expected
     assert final.columns == wh.clean_long(raw).columns
 
-    replay = upsert.start_upsert(spark, source, target, checkpoint, num_buckets=8)
+    replay = upsert.start_upsert(spark, source, target, checkpoint)
     replay.awaitTermination()
     assert rows_of(upsert.read_target(spark, target)) == expected
 
@@ -72,9 +74,9 @@ def test_replayed_batch_changes_nothing(spark, small, scratch):
     raw = tables.precinct_results(spark, small)
     target = os.path.join(scratch, "target")
     upsert.create_target(spark, target)
-    upsert.merge_batch(raw, target, num_buckets=4)
+    upsert.store_batch(raw, 0, target)
     once = rows_of(upsert.read_target(spark, target))
-    upsert.merge_batch(raw, target, num_buckets=4)
+    upsert.store_batch(raw, 0, target)
     assert rows_of(upsert.read_target(spark, target)) == once
 
 
@@ -84,8 +86,10 @@ def test_late_rows_replace_only_when_preferred(spark, scratch):
     target = os.path.join(scratch, "target")
     upsert.create_target(spark, target)
 
+    numbers = itertools.count()
+
     def merge(rows):
-        upsert.merge_batch(fixtures.long_rows(spark, rows), target, num_buckets=4)
+        upsert.store_batch(fixtures.long_rows(spark, rows), next(numbers), target)
         return {
             (r.PRECINCT_CODE, r.CANDIDATE_NAME): (r.VOTES, r.SCRAPED_AT, r.SOURCE)
             for r in upsert.read_target(spark, target).collect()
@@ -112,16 +116,27 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small, scratch):
     assert rows_of(got) == rows_of(wh.clean_long(raw))
 
 
-def test_merge_leaves_no_scratch_behind(spark, small, scratch):
-    from canvass import session
-
-    work = session.checkpoint_root(spark).replace("file:", "").rstrip("/") + "/canvass-work"
-
-    def merges():
-        return {n for n in os.listdir(work) if n.startswith("upsert-merge")} if os.path.isdir(work) else set()
-
-    before = merges()
-    target = os.path.join(scratch, "target")
-    upsert.create_target(spark, target)
-    upsert.merge_batch(tables.precinct_results(spark, small), target, num_buckets=4)
-    assert merges() == before
+def test_crash_in_a_batch_loses_nothing(spark, small, scratch, monkeypatch):
+    """A batch that fails after its write is replayed; rows of earlier batches stay."""
+    raw = tables.precinct_results(spark, small)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    target, checkpoint = os.path.join(scratch, "target"), os.path.join(scratch, "checkpoint")
+    staged = _split(spark, raw, os.path.join(scratch, "staged"), 2)
+    _move_in(staged[:1], source)
+    upsert.start_upsert(spark, source, target, checkpoint).awaitTermination()
+    before = rows_of(upsert.read_target(spark, target))
+    store = upsert.store_batch
+
+    def crash(batch, *rest):
+        store(batch.limit(5), *rest)
+        raise RuntimeError("the process ends here")
+
+    _move_in(staged[1:], source)
+    monkeypatch.setattr(upsert, "store_batch", crash)
+    with pytest.raises(Exception, match="ends here"):
+        upsert.start_upsert(spark, source, target, checkpoint).awaitTermination()
+    assert sum(rows_of(upsert.read_target(spark, target)).values()) >= sum(before.values())
+    monkeypatch.setattr(upsert, "store_batch", store)
+    upsert.start_upsert(spark, source, target, checkpoint).awaitTermination()
+    assert rows_of(upsert.read_target(spark, target)) == rows_of(wh.clean_long(raw))
