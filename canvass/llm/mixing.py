@@ -224,18 +224,17 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts")
     ).drop("epoch")
     lead = F.regexp_extract("text", f"^[{SPACE}]*", 0)
-    words = F.split(F.expr("substring(text, length(_lead) + 1)"), f"(?<=[{SPACE}])(?=[^{SPACE}])")
+    words = F.split(F.ltrim("text", F.lit(" \t\n\x0b\f\r")), f"(?<=[{SPACE}])(?=[^{SPACE}])")
+    # The array of one binds the words to a name, so that a text is split once and not for every part.
     cut = F.transform(
-        "_parts",
-        lambda p: F.concat(
-            F.when(p.first_word == 0, F.col("_lead")).otherwise(""),
-            F.array_join(F.slice("_words", p.first_word + 1, p.words), ""),
+        F.array(words),
+        lambda own: F.array_join(
+            F.transform("_parts", lambda p: F.array_join(F.slice(own, p.first_word + 1, p.words), "")), ""
         ),
-    )
+    )[0]
+    text = F.concat(F.when(F.col("_parts")[0].first_word == 0, lead).otherwise(""), cut)
     return (
         docs.join(drawn, "doc_id")
-        .withColumn("_lead", lead)
-        .withColumn("_words", words)
-        .withColumn("text", F.array_join(cut, ""))
+        .withColumn("text", text)
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
