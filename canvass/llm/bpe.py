@@ -12,6 +12,7 @@ decoder puts a blank between pieces; others are refused.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -124,6 +125,8 @@ def _encode_words(content: str):
     """Ids of packed words; rows come in the order of ``part``, which holds every use of its words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs the tasks side by side; threads of their own would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(content)
         known: dict[str, list[int]] = {}
         current = None
@@ -200,9 +203,11 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     every task. Special tokens stay in the text.
     """
 
+    model = _tokenizer(tokenizer)
+    table = [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _tokenizer(tokenizer)
-        pieces = pa.array([model.id_to_token(i) or "" for i in range(model.get_vocab_size())], pa.large_string())
+        pieces = pa.array(table, pa.large_string())
         for batch in batches:
             for start in range(0, len(batch), _DECODED_AT_ONCE):
                 part = batch.slice(start, _DECODED_AT_ONCE)
