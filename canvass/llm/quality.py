@@ -88,16 +88,29 @@ def _evidence(with_good, with_bad, whole, length) -> np.ndarray:
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression by Newton steps."""
+    """Weights of a logistic regression by Newton steps.
+
+    Where the labels are all but separable, a whole step can overshoot and the
+    next ones run away; a step is halved until it improves the fit.
+    """
+
+    def fit(weights: np.ndarray) -> float:
+        margin = inputs @ weights
+        return float((labels * margin - np.logaddexp(0, margin)).sum() - ridge / 2 * weights @ weights)
+
     weights = np.zeros(inputs.shape[1])
-    for _ in range(30):
+    reached = fit(weights)
+    for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         slope = inputs.T @ (labels - chance) - ridge * weights
         curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs
         step = np.linalg.solve(curve + ridge * np.eye(len(weights)), slope)
-        weights += step
+        while fit(weights + step) < reached and np.abs(step).max() >= 1e-6:
+            step /= 2
         if np.abs(step).max() < 1e-6:
             break
+        weights += step
+        reached = fit(weights)
     return weights
 
 
