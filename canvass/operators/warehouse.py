@@ -274,68 +274,54 @@ def orphan_keys(star: StarSchema) -> DataFrame:
     )
 
 
-def _check(df: DataFrame, name: str, observed, passed) -> DataFrame:
-    return df.agg(observed.cast("double").alias("observed")).select(
-        F.lit(name).alias("check_name"), "observed", passed(F.col("observed")).alias("passed")
-    )
-
-
 def warehouse_audit(
     star: StarSchema,
     senate_ranked: DataFrame,
     partylist_ranked: DataFrame,
     rules: ElectionRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One pass-or-fail row per warehouse check, with the observed value."""
-    votes_rows = star.fact_votes.agg(F.count(F.lit(1)).alias("a"))
-    stage_rows = star.stage_results.agg(F.count(F.lit(1)).alias("b"))
-    ballot_rows = star.fact_ballots.agg(F.count(F.lit(1)).alias("c"))
-    staged_ballots = star.stage_ballots.agg(F.count(F.lit(1)).alias("d"))
-    checks = [
-        _check(
-            senate_ranked,
-            "winners",
-            F.count_if(F.col("WINNER")),
-            lambda o: o == rules.senate_winners,
-        ),
-        _check(
-            partylist_ranked,
-            "seats_total",
-            F.coalesce(F.sum("SEATS"), F.lit(0)),
-            lambda o: o <= rules.max_seats,
-        ),
-        _check(
-            senate_ranked,
-            "senate_share_sum",
-            # summed in exact hundredths, so the total does not depend on order
-            F.sum(F.round(F.col("VOTE_PERCENTAGE") * 100).cast("long")) / F.lit(100.0),
-            lambda o: F.coalesce(F.abs(o - 100) <= 0.1, F.lit(False)),
-        ),
-        _check(
-            star.fact_votes,
-            "negative_fact_votes",
-            F.count_if(F.col("VOTES") < 0),
-            lambda o: o == 0,
-        ),
-        _check(
-            star.fact_ballots,
-            "negative_ballot_values",
-            F.count_if(
-                (F.col("REGISTERED_VOTERS") < 0)
-                | (F.col("ACTUAL_VOTERS") < 0)
-                | (F.col("VALID_BALLOT") < 0)
-            ),
-            lambda o: o == 0,
-        ),
-        side_by_side(votes_rows, stage_rows).select(
-            F.lit("fact_votes_rows").alias("check_name"),
-            (F.col("a") - F.col("b")).cast("double").alias("observed"),
-            (F.col("a") == F.col("b")).alias("passed"),
-        ),
-        side_by_side(ballot_rows, staged_ballots).select(
-            F.lit("fact_ballots_rows").alias("check_name"),
-            (F.col("c") - F.col("d")).cast("double").alias("observed"),
-            (F.col("c") == F.col("d")).alias("passed"),
+    """One pass-or-fail row per warehouse check, with the observed value.
+
+    Every model is aggregated once; the checks are made from those single rows.
+    """
+    rows = F.count(F.lit(1))
+    negative_ballot = (
+        (F.col("REGISTERED_VOTERS") < 0) | (F.col("ACTUAL_VOTERS") < 0) | (F.col("VALID_BALLOT") < 0)
+    )
+    # Shares are summed in exact hundredths, so the total does not depend on order.
+    hundredths = F.sum(F.round(F.col("VOTE_PERCENTAGE") * 100).cast("long"))
+    measured = side_by_side(
+        star.fact_votes.agg(rows.alias("votes"), F.count_if(F.col("VOTES") < 0).alias("negative_votes")),
+        star.stage_results.agg(rows.alias("staged_votes")),
+        star.fact_ballots.agg(rows.alias("ballots"), F.count_if(negative_ballot).alias("negative_ballots")),
+        star.stage_ballots.agg(rows.alias("staged_ballots")),
+        senate_ranked.agg(F.count_if("WINNER").alias("winners"), (hundredths / F.lit(100.0)).alias("share")),
+        partylist_ranked.agg(F.coalesce(F.sum("SEATS"), F.lit(0)).alias("seats")),
+    )
+    lost_votes = F.col("votes") - F.col("staged_votes")
+    lost_ballots = F.col("ballots") - F.col("staged_ballots")
+    checks = {
+        "winners": (F.col("winners"), F.col("winners") == rules.senate_winners),
+        "seats_total": (F.col("seats"), F.col("seats") <= rules.max_seats),
+        "senate_share_sum": (
+            F.col("share"), F.coalesce(F.abs(F.col("share") - 100) <= 0.1, F.lit(False)),
         ),
-    ]
-    return union_all(checks)
+        "negative_fact_votes": (F.col("negative_votes"), F.col("negative_votes") == 0),
+        "negative_ballot_values": (F.col("negative_ballots"), F.col("negative_ballots") == 0),
+        "fact_votes_rows": (lost_votes, lost_votes == 0),
+        "fact_ballots_rows": (lost_ballots, lost_ballots == 0),
+    }
+    return measured.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("check_name"),
+                        observed.cast("double").alias("observed"),
+                        passed.alias("passed"),
+                    )
+                    for name, (observed, passed) in checks.items()
+                ]
+            )
+        )
+    )

@@ -251,6 +251,16 @@ def land_results(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def replace_landed_returns(
+    spark: SparkSession, root: str, source: str = tables.SENATE_RETURNS
+) -> DataFrame:
+    """The landing table of a wide source after a load and its rerun: every row once."""
+    path = work_path(spark, f"landing-{source}")
+    for _ in range(2):
+        landing.land_replace(tables.wide_returns(spark, root, source), path)
+    return landing.landing_scan(spark, path)
+
+
 def landing_contest_rows(spark: SparkSession, root: str) -> DataFrame:
     """Land the long results, then load only the national-contest rows back.
 
@@ -307,6 +317,8 @@ def scrape_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 LAND_LONG_RESULTS_SQL = "SELECT * FROM precinct_results"
 
+REPLACE_LANDED_RETURNS_SQL = "SELECT * FROM senate_returns"
+
 WIDE_SPLIT_AUDIT_SQL = """
 SELECT m.VOTING_MODE, CAST(count(s.machineId) AS BIGINT) AS rows
 FROM (SELECT unnest(['domestic', 'oav', 'lav', 'unknown']) AS VOTING_MODE) m
