@@ -20,11 +20,13 @@ import sys
 from canvass.plans import (
     contests,
     jobs,
+    places,
     profile,
     quality,
     reconcile,
     regions,
     stored,
+    timeline,
     warehouse,
 )
 from canvass.session import build_session
@@ -81,6 +83,11 @@ ANALYSES = {
                 "warehouse_audit",
             ),
         ),
+        (
+            places,
+            ("local_race_results", "results_by_place", "machine_registry", "vote_gap_breakdown"),
+        ),
+        (timeline, ("canvass_timeline",)),
         (jobs, ("load_region_boundaries",)),
     )
     for name in names
