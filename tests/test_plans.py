@@ -49,8 +49,8 @@ def test_candidate_names_are_broadcast_not_shuffled(spark, small):
 
 def test_dedup_combines_before_the_shuffle(spark, small):
     plan = _plan(warehouse.stage_results(spark, small))
-    assert "partial_max" in plan
-    assert "Window" not in plan
+    shuffle = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[shuffle:] and "Partial" in plan[shuffle:]
 
 
 def test_wide_party_list_scans_stay_vectorized(spark, small):
