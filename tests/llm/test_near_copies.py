@@ -22,3 +22,15 @@ def test_a_crowd_hides_no_link(spark):
     for i in range(40):
         texts[999 - i][-3:] = texts[i][-3:]
     assert _components(spark, texts) == [i if i < 960 else 999 - i for i in range(1000)]
+
+
+def test_close_twins_hide_no_link(spark):
+    """Two families of close twins (0.98) are linked by one text of each (178 of 222 words)."""
+    texts = []
+    for i in range(40):
+        own = [f"q{i}w{k}" for k in range(222)]
+        for first in (own[:200], own[22:]):
+            for k in range(50, 150, 20):
+                texts.append([*first[:k], f"q{i}n{len(texts)}", f"q{i}m{len(texts)}", *first[k + 2 :]])
+            texts.append(first)
+    assert _components(spark, texts) == [i - i % 12 for i in range(480)]
