@@ -34,3 +34,12 @@ def test_close_twins_hide_no_link(spark):
                 texts.append([*first[:k], f"q{i}n{len(texts)}", f"q{i}m{len(texts)}", *first[k + 2 :]])
             texts.append(first)
     assert _components(spark, texts) == [i - i % 12 for i in range(480)]
+
+
+def test_unlucky_sketches_hide_no_link(spark):
+    """Pairs that share 80 of 100 words, chosen because their signatures agree in far fewer values."""
+    texts = []
+    for i in (109, 159, 1080, 2678, 2771, 2896, 8262, 9013, 9753, 9994):
+        own = [f"p{i}w{k}" for k in range(100)]
+        texts += [own[:90], own[10:]]
+    assert _components(spark, texts) == [i - i % 2 for i in range(20)]
