@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import (
     bpe,
     exact_dedup,
     language,
+    licenses,
+    merkle,
     mixing,
     near_dedup,
     quality,
@@ -23,6 +25,7 @@ from canvass.llm import (
     vector_search,
     warc,
 )
+from canvass.llm import hard_negatives as negatives
 from canvass.llm.columns import ascii_lower, hash_part
 from canvass.session import materialize_table, work_path
 from canvass.sources.tables import read_table
@@ -137,3 +140,57 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+#: Phrases whose every place is reported, by label.
+LICENSE_PHRASES = (
+    licenses.Notice("cc-by", "cc by"),
+    licenses.Notice("gpl", "general public license"),
+    licenses.Notice("reserved", "all rights reserved"),
+)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document, and where they stand."""
+    known = (*LICENSE_PHRASES, *licenses.NOTICES)
+    labels = F.array(*[F.lit(n.label) for n in known])
+
+    def named(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: F.get(labels, f.notice)))), ",")
+
+    phrases = F.filter("found", lambda f: f.notice < len(LICENSE_PHRASES))
+    total = F.aggregate(F.col("_phrases.places"), F.lit(0).cast("long"), lambda a, n: a + n)
+    return (
+        licenses.find_notices(read_table(spark, root, "documents"), known)
+        .withColumn("_phrases", phrases)
+        .select(
+            "doc_id", "n_words", total.alias("n_base"),
+            F.array_min("_phrases.first").alias("first_word"), F.array_max("_phrases.last").alias("last_word"),
+            named(F.col("_phrases")).alias("base_labels"), named(F.col("found")).alias("labels"),
+            F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"),
+        )
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Hash tree over all documents; every seventh or so is altered to show that its proof then fails."""
+    docs = read_table(spark, root, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.leaf_hash([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    altered = F.when(hash_part(F.col("doc_id"), 7) == 0, leaf(F.col("n_chars") + 1))
+    manifest = merkle.build_manifest(docs.withColumn("altered", altered), leaf(F.col("n_chars")), carry=["altered"])
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("path")).alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of other labels that score almost like the nearest rows of an anchor's own label."""
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", relabelled.alias("label"), vector_search.quantise(F.col("embedding")).alias("vector")
+    )
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
