@@ -25,6 +25,9 @@ from canvass.session import materialize_table
 
 _MARKER = "WARC/1."
 _END = "\r\n\r\n"
+#: Archives are cut where a line starts with the marker, so a header that holds
+#: the marker in a field stays whole. The line break belongs to the cut.
+_CUT = "\n" + _MARKER
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _FIELD = re.compile(rb"\r\n([A-Za-z-]+):[ \t]*([^\r\n]*)")
@@ -83,19 +86,37 @@ def _digest(payload: bytes) -> str:
 
 
 def _candidate(piece: bytes) -> tuple | None:
-    """Length the record declares from its marker on, its fields, and where its payload starts."""
+    """How far the next cut lies from this one, the record's fields, and where its payload starts."""
     head = piece.find(b"\r\n\r\n")
+    if head < 0 and piece.endswith(b"\r\n\r"):
+        # The payload itself starts with a marker, whose cut took the header's last line break.
+        head = len(piece) - 3
     if head < 0:
         return None
     fields = {k.lower(): v.decode("utf-8", "replace") for k, v in _FIELD.findall(piece[:head])}
     length = fields.get(b"content-length", "")
     if not length.isascii() or not length.isdigit():
         return None
-    return len(_MARKER) + head + 8 + int(length), fields, head + 4
+    return len(_MARKER) + head + 2 * len(_END) + int(length), fields, head + len(_END)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, bytes]]:
+    """File, part, place of the cut counted from the part's first, and the text behind it."""
+    place, at = None, 0
+    for batch in batches:
+        for file, part, value in zip(*(batch.column(c) for c in ("file", "part", "value")), strict=True):
+            piece = value.as_py()
+            if (file.as_py(), part.as_py()) != place:
+                place, at = (file.as_py(), part.as_py()), 0
+                if place[1] == 0 and piece.startswith(_MARKER.encode()):
+                    # No line break stands before a file's first record.
+                    at, piece = len(_MARKER), piece[len(_MARKER) :]
+            yield *place, at, piece
+            at += len(piece) + len(_CUT)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Markers of each file part with the end of their record, in offsets from the part's start."""
+    """Cuts of each file part with the end of their record, in offsets from the part's start."""
     names = [c.split()[0] for c in _CANDIDATE.split(",")]
 
     def finished(rows: list[list]) -> pa.RecordBatch:
@@ -111,27 +132,24 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     rows: list[list] = []
-    place, at = None, 0
-    for batch in batches:
-        for file, part, value in zip(*(batch.column(c) for c in ("file", "part", "value")), strict=True):
-            if (file.as_py(), part.as_py()) != place:
-                if rows:
-                    yield finished(rows)
-                rows, place, at = [], (file.as_py(), part.as_py()), 0
-            piece = value.as_py()
-            found = _candidate(piece)
-            # The text before the first marker of a file belongs to no record.
-            size = len(piece) + len(_MARKER)
-            if found is None:
-                rows.append([*place, at, size, *[None] * 10])
-            else:
-                length, fields, head = found
-                body = piece[head:-4] if length == size else None
-                field = [fields.get(k) for k in (b"warc-record-id", b"warc-type", b"warc-target-uri", b"warc-refers-to")]
-                digest = (fields.get(b"warc-payload-digest") or "").removeprefix("sha1:") or None
-                whole = [None, None] if body is None else [len(body), _digest(body)]
-                rows.append([*place, at, size, at + length, None, *field, digest, *whole, head])
-            at += size
+    for file, part, at, piece in _pieces(batches):
+        if rows and rows[0][:2] != [file, part]:
+            yield finished(rows)
+            rows = []
+        # The text before a file's first record belongs to none.
+        found = None if part == 0 and at == 0 else _candidate(piece)
+        size = len(piece) + len(_CUT)
+        if found is None:
+            rows.append([file, part, at, size, *[None] * 10])
+            continue
+        length, fields, head = found
+        # A record that ends its file keeps the line break that a cut takes from others.
+        missing = length - size
+        body = piece[head : len(piece) - 3 - (missing == -1)] if missing in (0, -1) else None
+        field = [fields.get(k) for k in (b"warc-record-id", b"warc-type", b"warc-target-uri", b"warc-refers-to")]
+        digest = (fields.get(b"warc-payload-digest") or "").removeprefix("sha1:") or None
+        whole = [None, None] if body is None else [len(body), _digest(body)]
+        rows.append([file, part, at, size, at + length, None, *field, digest, *whole, head])
     if rows:
         yield finished(rows)
 
@@ -139,7 +157,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The archive's text cut at record markers, with the file part each piece came from."""
     return (
-        spark.read.option("lineSep", _MARKER).text(path)
+        spark.read.option("lineSep", _CUT).text(path)
         .select(
             F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
             F.col("value").cast("binary").alias("value"),
@@ -163,10 +181,10 @@ def _reachable(markers: DataFrame) -> DataFrame:
     # Only offsets at which some chain enters a part can be a stop on the way.
     ends = hops.select("file", F.col("exit").alias("offset")).distinct()
     stops = materialize_table(
-        hops.join(ends, ["file", "offset"], "left_semi").union(hops.filter("offset = 0")).distinct(), "warc-hops"
+        hops.join(ends, ["file", "offset"], "left_semi").unionByName(hops.filter("offset = -1")).distinct(), "warc-hops"
     )
     jump = stops.select("file", "offset", "exit")
-    reached = stops.filter("offset = 0").select("file", "offset")
+    reached = stops.filter("offset = -1").select("file", "offset")
     known = reached.count()
     while True:
         further = reached.join(jump, ["file", "offset"]).select("file", F.col("exit").alias("offset"))
@@ -199,21 +217,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = materialize_table(_lines(spark, path).mapInArrow(_candidates, _CANDIDATE), "warc-markers")
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = pieces.groupBy("file", "part").agg(F.sum("size").alias("_size")).select(
-        "file", "part", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - len(_MARKER)).alias("_base")
+    # Offsets are those of the cuts: the line break before a record, so a file's first one lies at -1.
+    parts = pieces.groupBy("file", "part").agg(F.max(F.col("at") + F.col("size")).alias("_size")).select(
+        "file", "part", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - len(_CUT)).alias("_base")
     )
     placed = materialize_table(
         pieces.join(parts, ["file", "part"]).select(
-            *[F.col(c) for c in pieces.columns if c not in ("at", "next", "exit")],
+            *[F.col(c) for c in pieces.columns if c not in ("next", "exit")],
             (F.col("at") + F.col("_base")).alias("offset"), (F.col("next") + F.col("_base")).alias("next"),
             (F.col("exit") + F.col("_base")).alias("exit"),
         ),
         "warc-offsets",
     )
-    records = placed.join(_reachable(placed.filter("offset >= 0")), ["file", "offset"]).withColumn(
+    records = placed.join(_reachable(placed.filter("offset >= -1")), ["file", "offset"]).withColumn(
         "length", F.col("next") - F.col("offset")
     )
-    kept = ["file", "offset", "length", "type", "record_id", "url", "refers_to", "digest"]
+    kept = ["file", (F.col("offset") + 1).alias("offset"), "length", "type", "record_id", "url", "refers_to", "digest"]
     broken = materialize_table(records.filter("payload_digest IS NULL"), "warc-split-records")
     if broken.isEmpty():
         return records.select(*kept, "payload_bytes", "payload_digest")
@@ -224,40 +243,48 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _inner_pieces(placed: DataFrame, broken: DataFrame) -> DataFrame:
+    """The pieces that each broken record runs through, as ``file``, ``offset`` and ``record``.
+
+    The last start before a piece is carried forward inside a file part, and
+    from part to part by one row each.
+    """
+    record = F.struct(F.col("offset").alias("start"), F.col("next").alias("end"), "head")
+    starts = broken.select("file", "offset", record.alias("record"))
+    marked = placed.select("file", "part", "offset").join(starts, ["file", "offset"], "left")
+    inside = Window.partitionBy("file", "part").orderBy("offset")
+    parts = marked.groupBy("file", "part").agg(F.max_by("record", F.when(F.col("record").isNotNull(), F.col("offset"))).alias("_last"))
+    before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("file", "part", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    return (
+        marked.withColumn("record", F.last("record", ignorenulls=True).over(inside))
+        .join(carried, ["file", "part"])
+        .select("file", "offset", F.coalesce("record", "_carried").alias("record"))
+        .filter("offset < record.end")
+    )
+
+
 def _joined_payloads(spark: SparkSession, path: str, placed: DataFrame, broken: DataFrame) -> DataFrame:
-    """Size and digest of payloads that hold a marker and so lie in several pieces."""
+    """Size and digest of payloads that hold a cut and so lie in several pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, at = None, 0
-        for batch in batches:
-            offsets = []
-            for file, part, value in zip(*(batch.column(c) for c in ("file", "part", "value")), strict=True):
-                if (file.as_py(), part.as_py()) != place:
-                    place, at = (file.as_py(), part.as_py()), 0
-                offsets.append(at)
-                at += len(value.as_buffer() or b"") + len(_MARKER)
-            yield pa.record_batch(
-                [*(batch.column(c) for c in ("file", "part", "value")), pa.array(offsets, pa.int64())],
-                names=["file", "part", "value", "at"],
-            )
-
-    starts = broken.select("file", F.col("offset").alias("_start"), F.col("next").alias("_end"), F.col("head").alias("_head"))
-    inside = materialize_table(
-        placed.join(starts, "file").filter("offset >= _start AND offset < _end")
-        .select("file", "offset", "_start", "_end", "_head"), "warc-inner-pieces",
-    )
-    base = placed.groupBy("file", "part").agg(F.min("offset").alias("_base"))
-    text = _lines(spark, path).mapInArrow(cut, "file string, part long, value binary, at long")
-    marker = F.lit(_MARKER).cast("binary")
+        for file, part, at, piece in _pieces(batches):
+            yield pa.record_batch([[file], pa.array([part], pa.int64()), pa.array([at], pa.int64()), pa.array([piece], pa.binary())],
+                                  names=["file", "part", "at", "value"])
+
+    inside = materialize_table(_inner_pieces(placed, broken), "warc-inner-pieces")
+    base = placed.groupBy("file", "part").agg(F.min(F.col("offset") - F.col("at")).alias("_base"))
+    text = _lines(spark, path).mapInArrow(cut, "file string, part long, at long, value binary")
+    marker = F.lit(_CUT).cast("binary")
     pieces = (
         text.join(base, ["file", "part"]).withColumn("offset", F.col("_base") + F.col("at"))
         .join(inside, ["file", "offset"])
-        .groupBy("file", "_start", "_end", "_head")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", F.concat(marker, "value").alias("value")))).alias("_pieces"))
+        .groupBy("file", "record")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", F.hex(F.concat(marker, "value")).alias("text")))).alias("_pieces"))
     )
-    joined = F.aggregate("_pieces", F.lit(b"").cast("binary"), lambda a, p: F.concat(a, p.value))
-    size = F.col("_end") - F.col("_start") - F.col("_head") - len(_MARKER) - len(_END)
+    size = F.col("record.end") - F.col("record.start") - F.col("record.head") - len(_MARKER) - len(_END)
+    joined = F.unhex(F.array_join("_pieces.text", ""))
     return pieces.select(
-        "file", F.col("_start").alias("offset"), size.alias("_bytes"),
-        payload_digest(F.substring(joined, F.col("_head") + len(_MARKER) + 1, size.cast("int"))).alias("_digest"),
+        "file", F.col("record.start").alias("offset"), size.alias("_bytes"),
+        payload_digest(F.substring(joined, F.col("record.head") + len(_CUT) + 1, size.cast("int"))).alias("_digest"),
     )

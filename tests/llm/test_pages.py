@@ -42,6 +42,29 @@ def test_archives_keep_records_with_markers_inside(spark, scratch):
             assert records[i].refers_to == f"<urn:page:{first}>"
 
 
+def test_marker_in_url_loses_no_record(spark, scratch):
+    """Made-up URLs and payloads that hold the record marker, some thousands of times."""
+    rows = [(i, "http://h/WARC/1.1/spec" if i % 3 == 0 else f"http://h/{i}", f"page {i}\r\n") for i in range(12)]
+    rows += [(20, "http://h/WARC/1.", "WARC/1.1\r\n" * 3000), (21, "http://h/z", "x\nWARC/1.0\r\n\r\n" * 2000), (22, None, "end")]
+    path = os.path.join(scratch, "archive")
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        got = {int(r.record_id[10:-1]): r for r in warc.read_warc(spark, path).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == len(rows)
+    for page, url, html in rows:
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        assert (got[page].url, got[page].payload_bytes, got[page].payload_digest) == (url or "", len(html), digest)
+
+
+def test_empty_archive(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_warc(spark, path).count() == 0
+
+
 def test_neighbours_equal_brute_force(spark):
     vectors = {i: [(i * 7 + d * i) % 11 - 5 for d in range(6)] for i in range(300)} | {i: [1] * 6 for i in range(300, 340)}
     rows = [*vectors.items(), (900, None), (901, [])]
