@@ -70,8 +70,8 @@ def split_party(c: Column | str) -> tuple[Column, Column]:
     """Split the party, a last pair of brackets that ends the text, off a display name.
 
     Returns (name, party). The party opens at the first '(' after any earlier
-    ')'. Without such a pair, with nothing in it, or with a line feed in the
-    name, the text is the name and the party is ''.
+    ')'. Without such a pair, or with nothing in it, the text is the name and the
+    party is ''.
     """
     text = _col(c)
     ended = trim_space(text)
@@ -80,7 +80,7 @@ def split_party(c: Column | str) -> tuple[Column, Column]:
     opening = F.instr(last, "(")
     party = F.substr(last, opening + 1)
     name = F.substr(inside, F.lit(1), F.length(inside) - F.length(party) - 1)
-    found = ended.endswith(")") & (opening > 0) & (F.length(party) > 0) & ~name.contains("\n")
+    found = ended.endswith(")") & (opening > 0) & (F.length(party) > 0)
     return (
         F.when(found, collapse_space(name)).otherwise(text),
         F.when(found, trim_space(party)).otherwise(F.lit("")),

@@ -16,6 +16,7 @@ from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.functions import regions
 from canvass.operators import results, wide
 from canvass.operators.columns import col
+from canvass.operators.frames import side_by_side, union_all
 
 
 class ValidationError(ValueError):
@@ -128,8 +129,18 @@ def gate_report(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> DataFram
 def check_gate(df: DataFrame, rules: ElectionRules = DEFAULT_RULES) -> int:
     """Run the gate; raise ``ValidationError`` for the first violated rule.
 
-    Returns the number of rows checked. Only four numbers reach the driver.
+    Returns the number of rows checked. Only single numbers reach the driver.
+    Wide tables are first looked through in column chunks, which Spark reads
+    and compares much faster; rows are counted over all columns together only
+    when a chunk holds a negative cell.
     """
+    first, *others = wide.chunks(bigint_columns(df))
+    if others:
+        chunks = [df.agg(F.count_if(any_negative(c)).alias(f"_negative{i}")) for i, c in enumerate([first, *others])]
+        narrow = [c for c in df.columns if c not in set(wide.vote_columns(df, rules))]
+        counts = gate_counts(df.select(*[col(c) for c in narrow]), rules).first()
+        if not any(side_by_side(*chunks).first()) and not any(counts[rule] for rule in GATE_RULES):
+            return counts["rows"]
     counts = gate_counts(df, rules).first()
     for rule in GATE_RULES:
         if counts[rule]:
@@ -283,6 +294,22 @@ def repeated_values(table: DataFrame, column: str) -> DataFrame:
     )
 
 
+def repeated_keys(columns: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(table_name, column_name, value, n) for repeated non-NULL values of columns that identify rows.
+
+    Each column is given as its table's name, the table and the column's name,
+    and is checked on its own.
+    """
+    return union_all(
+        [
+            repeated_values(table, column).select(
+                F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "value", "n"
+            )
+            for name, table, column in columns
+        ]
+    )
+
+
 def orphans(
     child: DataFrame, child_column: str, parent: DataFrame, parent_column: str, child_name: str
 ) -> DataFrame:

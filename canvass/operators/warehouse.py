@@ -250,8 +250,8 @@ def check_not_null(star: StarSchema) -> DataFrame:
 
 def check_unique_ids(star: StarSchema) -> DataFrame:
     """Surrogate ids held by more than one dimension row (empty when ids are unique)."""
-    return quality.repeated_values(star.dim_precinct, "PRECINCT_ID").unionByName(
-        quality.repeated_values(star.dim_candidate, "CANDIDATE_ID")
+    return quality.repeated_keys(
+        [("dim_precinct", star.dim_precinct, "PRECINCT_ID"), ("dim_candidate", star.dim_candidate, "CANDIDATE_ID")]
     )
 
 

@@ -7,7 +7,10 @@ rule), writes once, and reads its output back to report what was written.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +19,11 @@ from canvass.config import DEFAULT_RULES, ElectionRules
 from canvass.operators import quality, rankings, results, wide
 from canvass.operators import warehouse as wh
 from canvass.operators.frames import union_all
+from canvass.operators.ids import dense_ids
 from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
 from canvass.plans.warehouse import CLEANED_LONG_CTE, STAGE_CTE
 from canvass.session import work_path
-from canvass.sources import boundaries, catalog, landing, parquet, tables
+from canvass.sources import boundaries, landing, parquet, snapshots, tables
 from canvass.streaming import upsert
 
 log = logging.getLogger(__name__)
@@ -99,8 +103,7 @@ def land_long_results(
     return landing.landing_scan(long_df.sparkSession, landing_path, fmt)
 
 
-#: Where the models lie below the job's folder, and their names.
-WAREHOUSE_FOLDER = "warehouse"
+#: The models that a warehouse offers its readers.
 WAREHOUSE_MODELS = (
     "stage_results",
     "stage_ballots",
@@ -113,11 +116,22 @@ WAREHOUSE_MODELS = (
     "senate_rankings",
     "partylist_rankings",
 )
+#: Kept beside them for refreshes: the cleaned results, and every surrogate id ever given.
+CLEANED_RESULTS = "clean_results"
+PRECINCT_IDS = "precinct_ids"
+CANDIDATE_IDS = "candidate_ids"
 
 
-def open_warehouse(spark: SparkSession, work_root: str, database: str = "canvass") -> None:
-    """Make a warehouse that an earlier session built under ``work_root`` known to this one."""
-    catalog.open_tables(spark, WAREHOUSE_MODELS, database, f"{work_root.rstrip('/')}/{WAREHOUSE_FOLDER}")
+def open_warehouse(
+    spark: SparkSession, work_root: str, database: str = "canvass", models: Sequence[str] = WAREHOUSE_MODELS
+) -> None:
+    """Name the models of the warehouse under ``work_root`` in this session's catalog.
+
+    Whatever session built it, all models are of its newest tested version, and
+    names that stood for another warehouse are replaced. A missing model fails
+    with its name before anything is named.
+    """
+    snapshots.open_models(spark, work_root, database, models)
 
 
 class WarehouseCheckError(RuntimeError):
@@ -141,31 +155,53 @@ def build_warehouse_job(
 ) -> DataFrame:
     """Clean the three sources, build and store every model, then test them.
 
-    Fails before the facts when a precinct code has two geography tuples or
-    a candidate name two (position, party) pairs, and after storing when a
-    not-null, unique, relationship or mart check fails. Returns
-    (table_name, row_count) per stored model.
+    The models form a new version of the warehouse under ``work_root``. Readers
+    get it, all at once, when every test has passed; until then, and after a
+    failure, they keep the version before. Fails before the facts when a
+    precinct code has two geography tuples or a candidate name two (position,
+    party) pairs, and after storing when a not-null, unique, relationship or
+    mart check fails. Returns (table_name, row_count) per stored model.
     """
-    root = work_root.rstrip("/")
-    clean_wide_job(senate_df, f"{root}/clean/senate_returns", rules).collect()
-    clean_wide_job(partylist_df, f"{root}/clean/partylist_returns", rules).collect()
-    cleaned_long, _ = clean_long_job(long_df, f"{root}/clean/precinct_results", rules)
-    senate_clean = spark.read.parquet(f"{root}/clean/senate_returns").drop(wide.MODE_COLUMN)
-    partylist_clean = spark.read.parquet(f"{root}/clean/partylist_returns").drop(wide.MODE_COLUMN)
-
-    catalog.ensure_database(spark, database)
-    stored: dict[str, DataFrame] = {}
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = catalog.store_table(df, name, database, f"{root}/{WAREHOUSE_FOLDER}")
-        log.info("stored %s.%s", database, name)
-        return stored[name]
-
-    staged = store("stage_results", wh.stage_results(cleaned_long))
-    ballots = store("stage_ballots", wh.stage_ballots(senate_clean, rules))
-    precincts = store("dim_precinct", wh.dim_precinct(staged))
-    candidates = store("dim_candidate", wh.dim_candidate(staged))
-
+    version = snapshots.NewVersion(spark, work_root, database)
+
+    def cleaned(name: str) -> str:
+        return f"{version.root}/{version.path(name)}"
+
+    clean_wide_job(senate_df, cleaned("clean_senate_returns"), rules).collect()
+    clean_wide_job(partylist_df, cleaned("clean_partylist_returns"), rules).collect()
+    cleaned_long, _ = clean_long_job(long_df, cleaned(CLEANED_RESULTS), rules)
+    version.add(CLEANED_RESULTS, version.path(CLEANED_RESULTS), cleaned_long)
+    senate_clean = spark.read.parquet(cleaned("clean_senate_returns")).drop(wide.MODE_COLUMN)
+    partylist_clean = spark.read.parquet(cleaned("clean_partylist_returns")).drop(wide.MODE_COLUMN)
+    try:
+        staged = version.store("stage_results", wh.stage_results(cleaned_long))
+        version.store("stage_ballots", wh.stage_ballots(senate_clean, rules))
+        precincts = version.store("dim_precinct", wh.dim_precinct(staged), "PRECINCT_ID")
+        candidates = version.store("dim_candidate", wh.dim_candidate(staged))
+        # So far the ids ever given are those of the dimensions.
+        version.add(PRECINCT_IDS, version.path("dim_precinct"), precincts)
+        version.add(CANDIDATE_IDS, version.path("dim_candidate"), candidates)
+        for name, df, source in (
+            ("senate_votes_long", senate_clean, tables.SENATE_RETURNS),
+            ("partylist_votes_long", partylist_clean, tables.PARTYLIST_RETURNS),
+        ):
+            version.store(name, wide.votes_long(df, headers, source, rules))
+        version.store("senate_rankings", rankings.senate_rankings(senate_clean, headers, rules=rules))
+        version.store("partylist_rankings", rankings.partylist_rankings(partylist_clean, headers, rules=rules))
+        return _finish_version(version, rules)
+    finally:
+        version.close()
+
+
+def _finish_version(version: snapshots.NewVersion, rules: ElectionRules) -> DataFrame:
+    """Build the facts from the stored stages and dimensions, test all models and publish them."""
+    spark = version.spark
+
+    def stored(name: str) -> DataFrame:
+        return snapshots.read_model(spark, version.root, version.models[name])
+
+    staged, ballots = stored("stage_results"), stored("stage_ballots")
+    precincts, candidates = stored("dim_precinct"), stored("dim_candidate")
     _fail_if_any(
         quality.repeated_values(precincts, "PRECINCT_CODE"),
         "a precinct code has more than one geography tuple",
@@ -174,47 +210,98 @@ def build_warehouse_job(
         quality.repeated_values(candidates, "CANDIDATE_NAME"),
         "a candidate name has more than one (position, party) pair",
     )
-
-    store("fact_votes", wh.fact_votes(staged, precincts, candidates))
-    store("fact_ballots", wh.fact_ballots(ballots, precincts))
-    store("senate_votes_long", wide.votes_long(senate_clean, headers, tables.SENATE_RETURNS, rules))
-    store(
-        "partylist_votes_long",
-        wide.votes_long(partylist_clean, headers, tables.PARTYLIST_RETURNS, rules),
-    )
-    senate_ranked = store(
-        "senate_rankings", rankings.senate_rankings(senate_clean, headers, rules=rules)
-    )
-    partylist_ranked = store(
-        "partylist_rankings", rankings.partylist_rankings(partylist_clean, headers, rules=rules)
-    )
-
     star = wh.StarSchema(
         stage_results=staged,
         stage_ballots=ballots,
         dim_precinct=precincts,
         dim_candidate=candidates,
-        fact_votes=stored["fact_votes"],
-        fact_ballots=stored["fact_ballots"],
+        fact_votes=version.store("fact_votes", wh.fact_votes(staged, precincts, candidates), "PRECINCT_ID"),
+        fact_ballots=version.store("fact_ballots", wh.fact_ballots(ballots, precincts)),
     )
     _fail_if_any(
         wh.check_not_null(star).where(~F.col("passed")), "a required warehouse column holds NULL"
     )
     _fail_if_any(wh.check_unique_ids(star), "a surrogate id is repeated")
     _fail_if_any(wh.orphan_keys(star), "a fact id has no dimension row")
-    audit = wh.warehouse_audit(star, senate_ranked, partylist_ranked, rules)
+    audit = wh.warehouse_audit(star, stored("senate_rankings"), stored("partylist_rankings"), rules)
     failed = [r["check_name"] for r in audit.where(~F.col("passed")).collect()]
     if failed:
         raise WarehouseCheckError(f"warehouse checks failed: {failed}")
-    log.info("warehouse %s built and checked", database)
-
+    version.publish()
+    open_warehouse(spark, version.root, version.database)
+    log.info("warehouse %s built, checked and published", version.root)
     counts = [
-        df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for name, df in stored.items()
+        stored(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name in WAREHOUSE_MODELS
     ]
     return union_all(counts)
 
 
+def _merge_results(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The preferred row per precinct and candidate of two cleaned sets.
+
+    Stored rows whose key did not arrive again pass through as they are.
+    """
+    key = ("PRECINCT_CODE", "CANDIDATE_NAME")
+    touched = arrived.select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    rivals = stored.join(touched, same, "left_semi").unionByName(arrived)
+    return stored.join(touched, same, "left_anti").unionByName(results.latest_scrape(rivals))
+
+
+def _extend_ids(given: DataFrame, current: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every id ever given with those for new tuples added, and the dimension of current tuples."""
+    columns = [c for c in given.columns if c != id_col]
+    current = current.select(*columns).distinct()
+    renamed = current.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    known = given.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    highest = given.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    new = dense_ids(current.join(known, same, "left_anti"), columns, id_col)
+    every = given.unionByName(new.withColumn(id_col, F.col(id_col) + highest))
+    return every, every.join(renamed, same, "left_semi")
+
+
+def refresh_warehouse_job(
+    spark: SparkSession,
+    new_long_df: DataFrame,
+    work_root: str,
+    database: str = "canvass",
+    rules: ElectionRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Bring a stored warehouse up to date with newly scraped results.
+
+    The new rows pass the same gate as in a build and are merged with the stored
+    cleaned results, so the models equal those built from all rows so far,
+    however they were split and whether or not some arrive again. Precincts and
+    candidates keep their surrogate ids, even if they vanish and return. Models
+    of the wide returns are taken over without a copy. Every test of the build
+    runs before readers get the new version; if one fails they keep the old.
+    Returns (table_name, row_count) per model.
+    """
+    before = snapshots.read_manifest(spark, work_root)
+    if CLEANED_RESULTS not in before:
+        raise snapshots.MissingModelError(CLEANED_RESULTS, work_root)
+    quality.check_gate(results.national_contests(new_long_df, rules), rules)
+    version = snapshots.NewVersion(spark, work_root, database)
+    try:
+        for name in ("stage_ballots", "senate_votes_long", "partylist_votes_long", "senate_rankings", "partylist_rankings"):
+            version.keep(before[name])
+        old = snapshots.read_model(spark, work_root, before[CLEANED_RESULTS])
+        merged = version.store(CLEANED_RESULTS, _merge_results(old, wh.clean_long(new_long_df, rules)))
+        staged = version.store("stage_results", wh.stage_results(merged))
+        for ids, dimension, id_col, bucket in (
+            (PRECINCT_IDS, "dim_precinct", "PRECINCT_ID", "PRECINCT_ID"),
+            (CANDIDATE_IDS, "dim_candidate", "CANDIDATE_ID", None),
+        ):
+            every, current = _extend_ids(snapshots.read_model(spark, work_root, before[ids]), staged, id_col)
+            version.store(ids, every)
+            version.store(dimension, current, bucket)
+        return _finish_version(version, rules)
+    finally:
+        version.close()
+
+
 # Analyses over a data folder that run the jobs into fresh scratch folders.
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.config import SENATOR
+from canvass.config import PARTY_LIST, SENATOR
+from canvass.functions.numeric import millions_label
 from canvass.operators import rankings, regional, warehouse
+from canvass.operators.frames import union_all
 
 
 def table(spark: SparkSession, database: str, name: str) -> DataFrame:
@@ -117,6 +119,44 @@ def partylist_results_report(spark: SparkSession, database: str) -> DataFrame:
     return rankings.partylist_results_report(table(spark, database, "partylist_rankings"))
 
 
+def candidate_support(spark: SparkSession, database: str) -> DataFrame:
+    """Votes of every candidate and the number of precincts that report them, from the stored star."""
+    votes, _, candidates = _star(spark, database)
+    sums = votes.groupBy("CANDIDATE_ID").agg(
+        F.count_distinct("PRECINCT_ID").alias("PRECINCTS"), F.sum("VOTES").alias("VOTES")
+    )
+    return candidates.join(sums, "CANDIDATE_ID", "left").select(
+        "CANDIDATE_NAME", "POSITION", "PARTY", F.coalesce("PRECINCTS", F.lit(0).cast("long")).alias("PRECINCTS"), "VOTES"
+    )
+
+
+#: The models that the dashboard's charts read.
+CHART_MODELS = ("fact_votes", "dim_precinct", "dim_candidate", "senate_rankings", "partylist_rankings")
+
+
+def dashboard_charts(spark: SparkSession, database: str, lookup: DataFrame) -> DataFrame:
+    """The bars of all dashboard charts: winners, lists with seats, and both contests by region.
+
+    Votes are labelled in millions: to two decimals where candidates are
+    compared, to one where regions are.
+    """
+
+    def bars(chart: str, rows: DataFrame, label: str, places: int) -> DataFrame:
+        return rows.select(
+            F.lit(chart).alias("CHART"), F.col("RANK").cast("long").alias("RANK"), F.col(label).alias("LABEL"),
+            F.col("TOTAL_VOTES").alias("VOTES"), millions_label("TOTAL_VOTES", places).alias("VOTES_LABEL"),
+        )
+
+    return union_all(
+        [
+            bars("senate_winners", senate_winners(spark, database), "DISPLAY_NAME", 2),
+            bars("qualified_parties", qualified_parties(spark, database), "DISPLAY_NAME", 2),
+            bars("senate_regions", region_ranking(spark, database, lookup, SENATOR), "SHORT", 1),
+            bars("partylist_regions", region_ranking(spark, database, lookup, PARTY_LIST), "SHORT", 1),
+        ]
+    )
+
+
 STORED_MODELS: tuple[str, ...] = (
     "stage_results",
     "stage_ballots",

@@ -9,12 +9,13 @@ since their ids need a stable partitioning. Everything else stays lazy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.operators import rankings, results, wide
+from canvass.operators import quality, rankings, results, wide
 from canvass.operators import warehouse as wh
 from canvass.plans.contests import PARTYLIST_RANKINGS_SQL, SENATE_RANKINGS_SQL
 from canvass.session import materialize_table
@@ -138,9 +139,23 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return wh.check_not_null(Models(spark, root).star())
 
 
-def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated surrogate ids of the two dimensions (empty when unique)."""
-    return wh.check_unique_ids(Models(spark, root).star())
+#: Columns that identify rows of the warehouse.
+SURROGATE_KEYS = (("dim_precinct", "PRECINCT_ID"), ("dim_candidate", "CANDIDATE_ID"))
+
+
+def check_unique(
+    spark: SparkSession, root: str, columns: Sequence[tuple[str, str]] = SURROGATE_KEYS
+) -> DataFrame:
+    """Values that occur more than once in columns that should identify rows.
+
+    Each column is named by a warehouse model or an input table and its column.
+    """
+    models = Models(spark, root)
+
+    def table(name: str) -> DataFrame:
+        return getattr(models, name) if hasattr(Models, name) else tables.read_table(spark, root, name)
+
+    return quality.repeated_keys([(name, table(name), column) for name, column in columns])
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -275,10 +290,11 @@ CHECK_NOT_NULL_SQL = _with(
 )
 
 CHECK_UNIQUE_SQL = _with(
-    """SELECT PRECINCT_ID AS value, CAST(count(*) AS BIGINT) AS n FROM dim_p
+    """SELECT 'dim_precinct' AS table_name, 'PRECINCT_ID' AS column_name,
+       PRECINCT_ID AS value, CAST(count(*) AS BIGINT) AS n FROM dim_p
 WHERE PRECINCT_ID IS NOT NULL GROUP BY PRECINCT_ID HAVING count(*) > 1
 UNION ALL
-SELECT CANDIDATE_ID, CAST(count(*) AS BIGINT) FROM dim_c
+SELECT 'dim_candidate', 'CANDIDATE_ID', CANDIDATE_ID, CAST(count(*) AS BIGINT) FROM dim_c
 WHERE CANDIDATE_ID IS NOT NULL GROUP BY CANDIDATE_ID HAVING count(*) > 1"""
 )
 
