@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import names
@@ -67,3 +67,40 @@ def mismatch_summary(reconciled: DataFrame) -> DataFrame:
         F.count_if(F.col("mismatch")).cast("long").alias("mismatches"),
         F.count(F.lit(1)).alias("compared"),
     )
+
+
+def _pieces(name: str) -> Column:
+    """Distinct runs of three characters of a name without dots, case and extra spacing."""
+    text = F.upper(names.collapse_space(names.strip_dots(name)))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substr(text, i, F.lit(3))))
+
+
+def suggest_matches(reconciled: DataFrame) -> DataFrame:
+    """The most similar name of the other side for every name that only one side has.
+
+    Names meet through the pieces they share, so only pairs with something in
+    common are compared. ``SIMILARITY`` is the share of pieces in common; equal
+    ones go to the smaller name.
+    """
+    key = ["SIDE", "NAME"]
+
+    def side(own: str, other: str) -> tuple[DataFrame, DataFrame]:
+        alone = reconciled.where(F.col("status") == f"{own}_only").select(F.lit(own).alias("SIDE"), F.col(f"{own}_name").alias("NAME"))
+        offered = reconciled.select(F.lit(own).alias("SIDE"), F.col(f"{other}_name").alias("_other")).where("_other IS NOT NULL")
+        return alone.where("NAME IS NOT NULL"), offered.distinct()
+
+    (wide_alone, for_wide), (long_alone, for_long) = side("wide", "long"), side("long", "wide")
+    alone = wide_alone.unionByName(long_alone).withColumn("_pieces", _pieces("NAME"))
+    offered = for_wide.unionByName(for_long).withColumn("_theirs", _pieces("_other"))
+    shared = (
+        alone.select(*key, F.size("_pieces").alias("_size"), F.explode("_pieces").alias("_piece"))
+        .join(offered.select("SIDE", "_other", F.size("_theirs").alias("_their_size"), F.explode("_theirs").alias("_piece")), ["SIDE", "_piece"])
+        .groupBy(*key, "_other", "_size", "_their_size").agg(F.count(F.lit(1)).alias("_shared"))
+    )
+    similarity = F.col("_shared") / (F.col("_size") + F.col("_their_size") - F.col("_shared"))
+    ranked = Window.partitionBy(*key).orderBy(F.desc("SIMILARITY"), "_other")
+    best = shared.withColumn("SIMILARITY", similarity).withColumn("_place", F.row_number().over(ranked)).where("_place = 1")
+    return alone.select(*key).join(best.select(*key, F.col("_other").alias("SUGGESTION"), "SIMILARITY"), key, "left").select(
+        *key, "SUGGESTION", F.coalesce("SIMILARITY", F.lit(0.0)).alias("SIMILARITY")
+    )
