@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
@@ -25,3 +27,14 @@ def ascii_lower(text: Column) -> Column:
 def hash_part(key: Column, parts: int) -> Column:
     """``crc32`` of the key written as text, modulo ``parts``: a stable split of rows."""
     return F.crc32(key.cast("string")) % parts
+
+
+def boxed(df: DataFrame, **more: Column) -> DataFrame:
+    """All columns of ``df`` in one struct ``_row``, beside ``more``; their names can't clash."""
+    whole = F.struct(*[F.col("`" + c.replace("`", "``") + "`").alias(c) for c in df.columns])
+    return df.select(whole.alias("_row"), *[value.alias(name) for name, value in more.items()])
+
+
+def unboxed(df: DataFrame, columns: Sequence[str], **changed: Column) -> DataFrame:
+    """The columns that ``boxed`` put away, those in ``changed`` with a new value."""
+    return df.select(*[changed.get(c, F.col("_row").getField(c)).alias(c) for c in columns])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.columns import ascii_lower
+from canvass.llm.columns import ascii_lower, boxed, unboxed
 from canvass.session import materialize_table
 
 
@@ -72,13 +72,6 @@ def drop_duplicates(docs: DataFrame, keep: str = "min") -> DataFrame:
         .select(F.col("doc_id").alias("_keep_id"), F.col("text_md5").alias("_keep_md5"))
         .distinct()
     )
-    marked = docs.withColumn("_md5", F.md5(normal))
-    return (
-        marked.join(
-            kept,
-            (marked["doc_id"] == kept["_keep_id"]) & (marked["_md5"] == kept["_keep_md5"]),
-            "left_semi",
-        )
-        .dropDuplicates(["doc_id", "_md5"])
-        .drop("_md5")
-    )
+    marked = boxed(docs, _id=F.col("doc_id"), _md5=F.md5(normal))
+    stays = (F.col("_id") == F.col("_keep_id")) & (F.col("_md5") == F.col("_keep_md5"))
+    return unboxed(marked.join(kept, stays, "left_semi").dropDuplicates(["_id", "_md5"]), docs.columns)

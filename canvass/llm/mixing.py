@@ -19,11 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.llm.columns import SPACE
+from canvass.llm.columns import SPACE, boxed, unboxed
 from canvass.session import materialize_table
 
-#: A prime above every block number in use, so that it shares no factor with one.
-_STRIDE = 2147483647
+#: Turns of the permutation that finds a slot's block.
+_TURNS = 32
 _BUCKETS = 1024
 _SLOTS_PER_CHUNK = 1024
 
@@ -37,6 +37,21 @@ def word_count(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(0)).otherwise(F.size(parts) - edges).cast("long")
 
 
+def permuted(number: Column, count: Column, *key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``count - 1`` puts ``number``; each key has its own.
+
+    Every turn pairs the numbers up and, by a hash of the pair, swaps both or
+    neither, so no two numbers ever meet.
+    """
+
+    def turn(at: Column, number_of_turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, number_of_turn), count) - at, count)
+        swapped = F.xxhash64(*key, number_of_turn, F.greatest(at, partner)) % 2 == 0
+        return F.when(swapped, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TURNS)), number.cast("long"), turn)
+
+
 def _source_key(source: Column) -> Column:
     """A key that is never NULL and keeps a missing source apart from an empty one."""
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
@@ -192,11 +207,7 @@ def mix_sources(
         "slot",
         epoch.alias("epoch"),
         F.pmod(F.xxhash64("_key", "slot", F.lit(seed)), F.lit(shards)).alias("shard"),
-        F.pmod(
-            (F.col("slot") % F.col("_blocks")) * _STRIDE
-            + F.pmod(F.xxhash64("_key", epoch, F.lit(seed)), F.col("_blocks")),
-            F.col("_blocks"),
-        ).alias("block"),
+        permuted(F.col("slot") % F.col("_blocks"), F.col("_blocks"), F.col("_key"), epoch, F.lit(seed)).alias("block"),
     )
     # Spark sees only the few sources that the slots come from and would broadcast them.
     mix = slots.hint("merge").join(pieces, ["_key", "block"]).select(
@@ -223,8 +234,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     drawn = mix.groupBy("doc_id", "epoch").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts")
     ).drop("epoch")
-    lead = F.regexp_extract("text", f"^[{SPACE}]*", 0)
-    words = F.split(F.ltrim("text", F.lit(" \t\n\x0b\f\r")), f"(?<=[{SPACE}])(?=[^{SPACE}])")
+    own = boxed(docs, _id=F.col("doc_id"), _text=F.col("text")).join(drawn.withColumnRenamed("doc_id", "_id"), "_id")
+    lead = F.regexp_extract("_text", f"^[{SPACE}]*", 0)
+    words = F.split(F.ltrim("_text", F.lit(" \t\n\x0b\f\r")), f"(?<=[{SPACE}])(?=[^{SPACE}])")
     # The array of one binds the words to a name, so that a text is split once and not for every part.
     cut = F.transform(
         F.array(words),
@@ -232,9 +244,4 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
             F.transform("_parts", lambda p: F.array_join(F.slice(own, p.first_word + 1, p.words), "")), ""
         ),
     )[0]
-    text = F.concat(F.when(F.col("_parts")[0].first_word == 0, lead).otherwise(""), cut)
-    return (
-        docs.join(drawn, "doc_id")
-        .withColumn("text", text)
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    return unboxed(own, docs.columns, text=F.concat(F.when(F.col("_parts")[0].first_word == 0, lead).otherwise(""), cut))

@@ -30,7 +30,6 @@ _VARIABLE = (
     (r"^.*[0-9].*$|^.{24,}$", "{slug}"),
 )
 _ANY = "*"
-_TAIL = "**"
 
 
 @dataclass(frozen=True)
@@ -66,8 +65,8 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Col
     return site, verdict
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """The path's first ``depth`` segments by form; deeper ones share one tail."""
+def _shape(path: Column) -> Column:
+    """The path's segments by form."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
 
     def form(segment: Column) -> Column:
@@ -76,15 +75,11 @@ def _shape(path: Column, depth: int) -> Column:
             out = F.when(F.lower(segment).rlike(pattern), F.lit(wildcard)).otherwise(out)
         return out
 
-    tail = F.when(F.size(segments) > depth, F.array(F.lit(_TAIL))).otherwise(
-        F.array().cast("array<string>")
-    )
-    return F.concat(F.transform(F.slice(segments, 1, depth), form), tail)
+    return F.transform(segments, form)
 
 
 def path_templates(
     urls: DataFrame,
-    depth: int = 4,
     similar_z: float = 2.6,
     prior_weight: float = 8.0,
     min_purity: float = 0.5,
@@ -93,15 +88,21 @@ def path_templates(
 
     Returns one row per ``host`` and ``shape`` (path by form) with its
     ``template``, the smoothed ``purity`` of that template and ``accepted``.
-    Without any label the purity is one half, which is accepted.
+    Without any label the purity is one half, which is accepted. Paths of any
+    depth are followed for as long as a template holds good and bad ones.
     """
     tree = materialize_table(
-        urls.groupBy("host", _shape(F.col("path"), depth).alias("shape"))
+        urls.groupBy("host", _shape(F.col("path")).alias("shape"))
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
         .withColumn("template", F.lit("")),
         "url-shapes",
     )
-    for level in range(1, depth + 2):
+    level = 1
+    while True:
+        deeper = tree.filter(F.size("shape") >= level).groupBy("host", "template")
+        # Branches can only differ below a template that holds both labels.
+        if deeper.agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad")).filter("_good > 0 AND _bad > 0").isEmpty():
+            break
         segment = F.get("shape", F.lit(level - 1))
         branches = (
             tree.filter(F.size("shape") >= level)
@@ -138,6 +139,12 @@ def path_templates(
             ),
             "url-templates",
         )
+        level += 1
+    below = F.transform(
+        F.slice("shape", level, F.greatest(F.size("shape"), F.lit(1))),
+        lambda s: F.concat(F.lit("/"), F.when(s.startswith("{"), s).otherwise(_ANY)),
+    )
+    tree = tree.withColumn("template", F.concat("template", F.array_join(below, "")))
     counts = F.sum("good").alias("_good"), F.sum("bad").alias("_bad")
 
     def smoothed(towards: Column) -> Column:
@@ -159,7 +166,7 @@ def path_templates(
     )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], depth: int = 4, **settings) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], **settings) -> DataFrame:
     """Verdict for every row of ``pages`` (``page_id``, ``url``).
 
     The longest fitting rule decides; the pages that rules decide are also the
@@ -177,14 +184,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], depth: int = 4, **settin
     templates = materialize_table(
         path_templates(
             ruled.select("host", "path", (F.col("_ruled") == "allow").alias("good")),
-            depth=depth,
             **settings,
         ),
         "url-verdicts",
     )
     learned = F.when(F.col("accepted"), "allow").otherwise("block")
     return (
-        ruled.withColumn("shape", _shape(F.col("path"), depth))
+        ruled.withColumn("shape", _shape(F.col("path")))
         .join(templates, ["host", "shape"])
         .select(
             "page_id", "host", "path", "rule",

@@ -129,3 +129,25 @@ def test_empty_tables(spark):
         language.predict_languages(none, language.fit_languages(none)),
     ):
         assert result.count() == 0
+
+
+def test_epochs_come_in_unrelated_orders(spark):
+    for count in (1, 2, 7, 1000):
+        orders = []
+        for epoch in (0, 1):
+            place = mixing.permuted(F.col("id"), F.lit(count).cast("long"), F.lit("source"), F.lit(epoch))
+            orders.append([r[0] for r in spark.range(count).select(place, "id").orderBy("id").collect()])
+        assert all(sorted(order) == list(range(count)) for order in orders)
+    shifts = [(b - a) % count for a, b in zip(*orders, strict=True)]
+    steps = [(b - a) % count for a, b in zip(orders[0], orders[0][1:], strict=False)]
+    assert max(map(shifts.count, shifts)) < 20 and max(map(steps.count, steps)) < 20
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    names = ["_md5", "_parts", "_row", "_id", "_text"]
+    rows = [(i, f"text number {i % 6} of a few", None, "s", *[f"{n}{i}" for n in names]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (exact_dedup.drop_duplicates, mixing.mixed_documents, near_dedup.drop_near_duplicates):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in kept.collect() for n in names)

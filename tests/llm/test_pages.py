@@ -23,6 +23,15 @@ def test_url_rules_and_templates(spark):
     assert (got[103].rule, got[103].verdict) == (None, "block")
 
 
+def test_templates_tell_branches_apart_at_any_depth(spark):
+    rows = [(i, f"http://a.org/a/b/c/d/e/{'bad' if i % 2 else 'fine'}/{i}") for i in range(200)]
+    rules = [url_templates.Rule("a.org/a/b/c/d/e/fine/1", "allow"), url_templates.Rule("a.org/a/b/c/d/e/bad/1", "block")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    for r in url_templates.judge_urls(pages, rules).collect():
+        assert r.verdict == ("block" if r.page_id % 2 else "allow") and r.template.startswith("/*/*/*/*/*/")
+    assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_archives_keep_records_with_markers_inside(spark, scratch):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     html = ["a" * 50, None, "", f"x{fake}y", fake, "a" * 50, "WARC/1.", "é" * 9000]
