@@ -352,10 +352,10 @@ def landing_contest_rows(spark: SparkSession, root: str) -> DataFrame:
     """Land the long results, then load only the national-contest rows back.
 
     The contest filter is pushed to the landing table's scan, as a cleaning
-    job reads it.
+    job reads it; the table lies clustered by contest, so local races are skipped.
     """
     path = work_path(spark, "landing-contests")
-    landing.land_append(tables.precinct_results(spark, root), path)
+    landing.land_clustered(tables.precinct_results(spark, root), path)
     return landing.landing_scan_contests(spark, path, list(DEFAULT_RULES.national_contests))
 
 

@@ -9,12 +9,19 @@ keeps the national contests, reduces itself to the preferred row per
   point loses nothing; a replayed batch replaces only its own folder.
 * Reading keeps the preferred row per key over all folders. That choice does
   not depend on how rows are split into batches or in which order they arrive.
+* ``compact_target`` merges finished batches into one table beside the target,
+  so that reading costs what the live rows cost, not what ever arrived. Readers
+  switch to it when its one-line log entry is committed; a crash before that
+  leaves them with what they had.
 * Progress lives in the stream's checkpoint folder; a restarted query resumes
   after the last committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +101,52 @@ def create_target(spark: SparkSession, target_path: str) -> None:
     empty.write.mode("ignore").partitionBy(BATCH).parquet(target_path)
 
 
+def _compacted_path(target_path: str) -> str:
+    return f"{target_path.rstrip('/')}.compacted"
+
+
+def _newest_compaction(spark: SparkSession, target_path: str) -> tuple[int, str | None]:
+    """The last batch that a compaction holds, and where its rows lie; -1 without one."""
+    try:
+        log = spark.read.schema("upto long, folder string").json(f"{_compacted_path(target_path)}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1, None
+    newest = log.orderBy(F.desc("upto")).first()
+    return (newest["upto"], newest["folder"]) if newest else (-1, None)
+
+
+def _stored_rows(spark: SparkSession, target_path: str) -> tuple[int, DataFrame]:
+    """The last compacted batch, and the compacted rows with those of all later batches."""
+    upto, folder = _newest_compaction(spark, target_path)
+    # Batches are partitions, so those compacted already are not read.
+    rows = spark.read.schema(TARGET_SCHEMA).parquet(target_path).where(F.col(BATCH) > upto)
+    if folder is not None:
+        merged = spark.read.parquet(f"{_compacted_path(target_path)}/{folder}")
+        rows = rows.unionByName(merged.withColumn(BATCH, F.lit(upto).cast("long")))
+    return upto, rows
+
+
+def compact_target(spark: SparkSession, target_path: str) -> int:
+    """Merge all batches but the newest into one row per key; returns the last batch merged.
+
+    The newest batch may still be written or written again, every earlier one
+    is final, so this may run beside the stream. Files of merged batches are no
+    longer read and may be removed by whoever owns the target.
+    """
+    done, rows = _stored_rows(spark, target_path)
+    newest = rows.agg(F.max(BATCH)).first()[0]
+    if newest is None or newest - 1 <= done:
+        return done
+    folder = f"rows-{uuid.uuid4().hex}"
+    merged = results.latest_scrape(rows.where(F.col(BATCH) < newest).drop(BATCH))
+    merged.write.parquet(f"{_compacted_path(target_path)}/{folder}")
+    entry = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+    entry.write.mode("errorifexists").json(f"{_compacted_path(target_path)}/log/upto={newest - 1}")
+    return newest - 1
+
+
 def read_target(spark: SparkSession, target_path: str) -> DataFrame:
     """The upserted table: one row per key with the 16 cleaned columns."""
-    return results.latest_scrape(spark.read.schema(TARGET_SCHEMA).parquet(target_path).drop(BATCH))
+    return results.latest_scrape(_stored_rows(spark, target_path)[1].drop(BATCH))

@@ -53,6 +53,27 @@ def test_landing_contest_filter_reaches_the_scan(spark, small, scratch):
     }
 
 
+def test_clustered_landing_lets_a_filter_skip_most_rows(spark, medium, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    raw = spark.read.parquet(os.path.join(medium, "precinct_results.parquet"))
+    landing.land_clustered(raw, scratch + "/clustered", partitions=24)
+    assert landing.landing_scan(spark, scratch + "/clustered").count() == raw.count()
+    precinct = raw.where("Position = 'Senator' AND Precinct_Code <> 900000000000").first()["Precinct_Code"]
+    size = read = 0
+    for file in glob.glob(scratch + "/clustered/*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for group in (meta.row_group(i) for i in range(meta.num_row_groups)):
+            columns = {group.column(i).path_in_schema: group.column(i).statistics for i in range(group.num_columns)}
+            position, code = columns["Position"], columns["Precinct_Code"]
+            size += group.total_byte_size
+            if position.min <= "Senator" <= position.max and code.min <= precinct <= code.max:
+                read += group.total_byte_size
+    assert 0 < read < 0.2 * size
+
+
 def test_json_landing_round_trip(spark, scratch):
     df = spark.createDataFrame([(1, "Ñ, 'x'"), (2, None)], "k long, s string")
     path = os.path.join(scratch, "json")

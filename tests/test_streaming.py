@@ -140,3 +140,26 @@ def test_crash_in_a_batch_loses_nothing(spark, small, scratch, monkeypatch):
     monkeypatch.setattr(upsert, "store_batch", store)
     upsert.start_upsert(spark, source, target, checkpoint).awaitTermination()
     assert rows_of(upsert.read_target(spark, target)) == rows_of(wh.clean_long(raw))
+
+
+def test_compaction_keeps_the_rows_and_drops_the_history(spark, small, scratch):
+    raw = spark.read.parquet(os.path.join(small, "precinct_results.parquet"))
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "target")
+    raw.repartition(5).write.parquet(source)
+
+    def run():
+        upsert.start_upsert(spark, source, target, os.path.join(scratch, "chk"), max_files_per_trigger=1).awaitTermination()
+
+    run()
+    before = rows_of(upsert.read_target(spark, target))
+    assert upsert.compact_target(spark, target) == 3
+    assert rows_of(upsert.read_target(spark, target)) == before
+    plan = upsert.read_target(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_batch" in plan and "> 3)]" in plan
+    assert upsert.compact_target(spark, target) == 3
+    # A compaction that died before its log entry leaves rows that nobody reads.
+    raw.limit(3).write.parquet(f"{target}.compacted/rows-unfinished")
+    raw.repartition(2).write.mode("append").parquet(source)
+    run()
+    assert upsert.compact_target(spark, target) == 5
+    assert rows_of(upsert.read_target(spark, target)) == before
