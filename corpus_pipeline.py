@@ -1,7 +1,10 @@
 """From raw documents to a token stream: filter, deduplicate, mix and encode.
 
 Each stage reads what the one before it kept, as stored Parquet, and all but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, extra ones too, whatever their
+names. A NULL text counts as empty. Empty texts are copies of each other, so at
+most one passes deduplication, and the mix takes none, as they have no words.
+Of rows that repeat id and text one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
