@@ -2,7 +2,8 @@
 
     python -m canvass clean-long   --data ROOT --output PATH
     python -m canvass clean-wide   --data ROOT --output PATH [--source partylist_returns]
-    python -m canvass warehouse    --data ROOT [--database canvass]
+    python -m canvass warehouse    --data ROOT --path PATH [--database canvass]
+    python -m canvass refresh      --new FILES --path PATH [--database canvass]
     python -m canvass analysis     NAME --data ROOT [--output PATH] [--show 20]
     python -m canvass ask          NAME --database canvass --data ROOT [--show 20]
     python -m canvass list
@@ -20,6 +21,7 @@ import sys
 from canvass.plans import (
     contests,
     jobs,
+    machines,
     places,
     profile,
     quality,
@@ -63,7 +65,7 @@ ANALYSES = {
         ),
         (
             reconcile,
-            ("long_totals", "reconcile_totals", "mismatch_summary", "candidate_display_names"),
+            ("long_totals", "reconcile_totals", "suggest_name_matches", "mismatch_summary", "candidate_display_names"),
         ),
         (
             regions,
@@ -85,9 +87,13 @@ ANALYSES = {
         ),
         (
             places,
-            ("local_race_results", "results_by_place", "machine_registry", "vote_gap_breakdown"),
+            (
+                "local_race_results", "results_by_place", "machine_registry", "vote_gap_breakdown",
+                "political_families", "estimate_final_totals",
+            ),
         ),
-        (timeline, ("canvass_timeline",)),
+        (machines, ("returns_audit", "machine_outliers", "ticket_affinity")),
+        (timeline, ("canvass_timeline", "result_history", "coverage_by_span")),
         (jobs, ("load_region_boundaries",)),
     )
     for name in names
@@ -107,6 +113,8 @@ STORED_QUESTIONS = {
     "seat_summary": False,
     "senate_results_report": False,
     "partylist_results_report": False,
+    "candidate_support": False,
+    "dashboard_charts": True,
 }
 
 
@@ -125,6 +133,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--data", required=True)
     p.add_argument("--path", required=True, help="folder to keep the warehouse in")
     p.add_argument("--database", default="canvass")
+    p = sub.add_parser("refresh", help="add newly scraped results to a stored warehouse")
+    p.add_argument("--new", required=True, help="Parquet files of the new long results")
+    p.add_argument("--path", required=True, help="folder the warehouse was built in")
+    p.add_argument("--database", default="canvass")
     p = sub.add_parser("analysis", help="run one named analysis")
     p.add_argument("name", choices=sorted(ANALYSES))
     p.add_argument("--data", required=True)
@@ -153,6 +165,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.clean_wide_job(tables.wide_returns(spark, args.data, args.source), args.output).show()
     elif args.command == "warehouse":
         jobs.build_warehouse(spark, args.data, args.database, args.path).show(truncate=False)
+    elif args.command == "refresh":
+        jobs.refresh_warehouse_job(spark, spark.read.parquet(args.new), args.path, args.database).show(truncate=False)
     elif args.command == "ask":
         jobs.open_warehouse(spark, args.path, args.database)
         question = getattr(stored, args.name)

@@ -37,5 +37,7 @@ def _run(*args: str) -> str:
 def test_a_warehouse_outlives_its_process_and_can_be_built_again(small, scratch):
     assert "fact_votes" in _run("warehouse", "--data", small, "--path", scratch)
     assert "PCT_OF_MAX" in _run("ask", "region_ranking", "--path", scratch, "--data", small)
+    new = os.path.join(small, "precinct_results.parquet")
+    assert "fact_votes" in _run("refresh", "--new", new, "--path", scratch)
     assert "fact_votes" in _run("warehouse", "--data", small, "--path", scratch)
     assert "seats_total" in _run("ask", "seat_summary", "--path", scratch, "--data", small)
