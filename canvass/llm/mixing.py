@@ -23,7 +23,7 @@ from canvass.llm.columns import SPACE, boxed, unboxed
 from canvass.session import materialize_table
 
 #: Turns of the permutation that finds a slot's block.
-_TURNS = 20
+_TURNS = 32
 _BUCKETS = 1024
 _SLOTS_PER_CHUNK = 1024
 
@@ -192,8 +192,7 @@ def mix_sources(
                 F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / _SLOTS_PER_CHUNK))
             ).alias("_chunk"),
         )
-        # A chunk is one short row that becomes many slots; a fixed number of parts keeps them spread.
-        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_key", "_chunk")
+        .repartition("_key", "_chunk")
     )
     number = F.col("_chunk") * _SLOTS_PER_CHUNK
     epoch = F.expr("slot div _blocks")
