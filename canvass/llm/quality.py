@@ -5,8 +5,10 @@ text is compressed in short pieces, so that the dictionary and not the text's
 own past decides, once with each dictionary. The difference of the two sizes
 over their sum is the evidence. Text that repeats itself compresses well with
 either dictionary; the size of the text compressed as a whole tells that case
-apart. A logistic curve fitted on other labelled documents turns the
-difference, in view of that size, into a probability.
+apart. A logistic curve turns the difference, in view of that size, into a
+probability. The curve is fitted on labelled documents, each measured with
+dictionaries that were built without it, so that every labelled text serves
+both purposes.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.training import labelled_sample, sampled_texts
@@ -25,6 +27,7 @@ from canvass.session import materialize_table
 
 _PIECE = 1024
 _LEVEL = 3
+_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,8 @@ def _pieces(data: bytes) -> list[bytes]:
     return [data[i : i + _PIECE] for i in range(0, len(data), _PIECE)] or [b""]
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
+def _dictionary(pieces: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the text itself where there is too little to train on."""
-    pieces = [piece for text in texts for piece in _pieces(text)]
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:
@@ -114,41 +116,66 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1) ->
     return weights
 
 
+def _labelled_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every piece of every text, with the label and fold of its document."""
+    for batch in batches:
+        for good, fold, text in zip(*(batch.column(c) for c in ("good", "fold", "text")), strict=True):
+            pieces = _pieces((text.as_py() or "").encode("utf-8", "replace"))
+            kind = pa.array([f"{good.as_py()} {fold.as_py()}"] * len(pieces))
+            yield pa.record_batch([kind, pa.array(pieces, pa.binary())], names=["kind", "piece"])
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, dictionary_bytes: int = 32768
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 4000,
+    dictionary_bytes: int = 32768,
+    sample_pieces: int = 2000,
 ) -> QualityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``good`` 0/1).
 
-    At most ``sample_rows`` documents of each label are used: a third builds
-    the dictionaries, the rest fits the curve. Without both labels the model
-    gives every text the share of good labels.
+    At most ``sample_rows`` documents of each label are used. They are dealt to
+    three folds. The dictionaries are built from at most ``sample_pieces``
+    pieces of 1 KB for each label and fold, drawn from all over the texts.
+    Without both labels the model gives every text the share of good labels.
     """
+    chosen = labelled_sample(labels.select("doc_id", F.col("good").cast("int")), "good", sample_rows)
+    turn = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id"))
     sample = materialize_table(
-        sampled_texts(docs, labelled_sample(labels.select("doc_id", "good"), "good", sample_rows)),
-        "quality-sample",
+        sampled_texts(docs, chosen.withColumn("fold", turn % _FOLDS)), "quality-sample"
     )
-    part = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(3))
-    texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in sample.filter(part == 0).select("good", "text").toLocalIterator():
-        texts[int(row["good"])].append((row["text"] or "").encode("utf-8", "replace"))
-    if not texts[0] or not texts[1]:
+    pieces = sample.select("good", "fold", "text").mapInArrow(_labelled_pieces, "kind string, piece binary")
+    known: dict[tuple[int, int], list[bytes]] = {(good, fold): [] for good in (0, 1) for fold in range(_FOLDS)}
+    for row in labelled_sample(pieces, "kind", sample_pieces, key="piece").orderBy("kind", "piece").collect():
+        good, fold = map(int, row["kind"].split())
+        known[good, fold].append(bytes(row["piece"]))
+
+    def dictionaries(without: int | None) -> tuple[bytes, bytes] | None:
+        texts = [[p for f in range(_FOLDS) if f != without for p in known[good, f]] for good in (1, 0)]
+        return tuple(_dictionary(t, dictionary_bytes) for t in texts) if all(map(any, texts)) else None
+
+    final = dictionaries(None)
+    if final is None:
         share = sample.agg(F.avg("good")).first()[0]
         share = min(0.99, max(0.01, 0.5 if share is None else float(share)))
         return QualityModel(b"", b"", (float(np.log(share / (1 - share))),) + (0.0,) * 8)
-    good, bad = _dictionary(texts[1], dictionary_bytes), _dictionary(texts[0], dictionary_bytes)
+    others = {fold: pair for fold in range(_FOLDS) if (pair := dictionaries(fold))}
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measure = _measure(good, bad)
+        measures = {fold: _measure(*pair) for fold, pair in others.items()}
         for batch in batches:
-            rows = pa.array(measure(batch.column("text")).tolist(), pa.list_(pa.float64()))
-            yield pa.record_batch([batch.column("good"), rows], names=["good", "inputs"])
-
-    rest = sample.filter(part != 0).select(F.col("good").cast("double").alias("good"), "text")
-    measured = rest.mapInArrow(inputs, "good double, inputs array<double>").toPandas()
+            for fold, measure in measures.items():
+                part = batch.filter(pa.array(batch.column("fold").to_numpy() == fold))
+                rows = pa.array(measure(part.column("text")).tolist(), pa.list_(pa.float64()))
+                yield pa.record_batch([part.column("good"), rows], names=["good", "inputs"])
+
+    measured = sample.select(F.col("good").cast("double").alias("good"), "fold", "text").mapInArrow(
+        inputs, "good double, inputs array<double>"
+    ).toPandas()
     if measured.empty:
-        return QualityModel(good, bad, (0.0, 1.0) + (0.0,) * 7)
+        return QualityModel(*final, (0.0, 1.0) + (0.0,) * 7)
     weights = _fit_logistic(np.stack(measured["inputs"]), measured["good"].to_numpy())
-    return QualityModel(good, bad, tuple(map(float, weights)))
+    return QualityModel(*final, tuple(map(float, weights)))
 
 
 def _scores(model: QualityModel) -> Callable[[pa.Array], np.ndarray]:

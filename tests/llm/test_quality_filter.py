@@ -26,9 +26,8 @@ def test_fit_converges_on_nearly_separable_labels(seed):
     assert ((chance > 0.5) == labels).mean() > 0.98
 
 
-# The smallest table has 58 bad labels, a third of them for the dictionary; more bad text passes there.
-@pytest.mark.parametrize(("size", "bad_kept"), [("sf0.01", 0.25), ("sf0.1", 0.1)])
-def test_stage_drops_bad_and_keeps_good(spark, size, bad_kept):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_stage_drops_bad_and_keeps_good(spark, size):
     root = os.path.join(os.environ["TEST_DATA_DIR"], size)
     labels = read_table(spark, root, "labels")
     docs = read_table(spark, root, "documents")
@@ -38,4 +37,4 @@ def test_stage_drops_bad_and_keeps_good(spark, size, bad_kept):
         for r in labels.join(kept, "doc_id", "left").groupBy("quality")
         .agg(F.avg(F.coalesce("kept", F.lit(0))).alias("share")).collect()
     }
-    assert share[1] > 0.98 and share[0] < bad_kept
+    assert share[1] > 0.98 and share[0] < 0.1
