@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text in a block at most, unless one document is longer.
-_BLOCK_BYTES = 12 * 1024 * 1024
+_BLOCK_BYTES = 4 * 1024 * 1024
 _DECODED_AT_ONCE = 250
 
 
