@@ -41,10 +41,18 @@ def read_long_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _reader(spark, LONG_RESULTS_SCHEMA).csv(paths)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header; NULL is an empty field and empty text is ''."""
+def write_csv(
+    df: DataFrame, path: str, compression: str | None = None, rows_per_file: int | None = None
+) -> None:
+    """Write CSV with a header; NULL is an empty field and empty text is ''.
+
+    Most codecs make files that only one task can read; ``rows_per_file`` keeps
+    those small enough to share out.
+    """
     (
         df.write.mode("overwrite")
+        .option("compression", compression or "none")
+        .option("maxRecordsPerFile", str(rows_per_file or 0))
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")

@@ -80,3 +80,14 @@ def test_json_landing_round_trip(spark, scratch):
     landing.land_append(df, path, fmt="json")
     back = landing.landing_scan(spark, path, fmt="json", schema=df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_compressed_csv_is_dealt_to_small_files(spark, scratch):
+    from canvass.sources import csv
+    from tests import fixtures
+
+    df = fixtures.long_rows(spark, [(n, 'DOE, "J"', "Senator", n, 9, None, "x", "") for n in range(50)]).coalesce(1)
+    csv.write_csv(df, scratch + "/csv", "gzip", 20)
+    back = csv.read_long_csv(spark, scratch + "/csv")
+    assert len(back.inputFiles()) == 3 and all(f.endswith(".csv.gz") for f in back.inputFiles())
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
