@@ -172,6 +172,10 @@ def ticket_affinity(
     Each partition adds up its machines for all pairs at once; only one row per
     pair and partition is shuffled. ``CORRELATION`` is NULL where fewer than two
     machines count or a share is the same on all of them.
+
+    Both sides of the machines' join hold every vote cell, and lie by machine
+    already. Size estimates take an array for a single cell, so the join is told
+    to merge them; it would broadcast a whole table otherwise.
     """
     columns = [wide.vote_columns(df, rules) for df in (senate, partylist)]
 
@@ -183,7 +187,7 @@ def ticket_affinity(
 
     both = (
         machines(senate, "_senate", columns[0], "actualVoters").where("actualVoters > 0")
-        .join(machines(partylist, "_lists", columns[1]), "machineId")
+        .join(machines(partylist, "_lists", columns[1]).hint("merge"), "machineId")
         .select(shares("_senate").alias("x"), shares("_lists").alias("y"))
     )
     names = [c.split()[0] for c in _SUMS.split(", ")]

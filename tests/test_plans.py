@@ -59,3 +59,10 @@ def test_wide_party_list_scans_stay_vectorized(spark, small):
     plan = _plan(df)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "partylist" in line]
     assert scans and all("Batched: true" in line for line in scans)
+
+
+def test_vote_cells_of_all_machines_are_not_broadcast(spark, small):
+    from canvass.plans import machines
+
+    joins = [line for line in _plan(machines.ticket_affinity(spark, small)).splitlines() if "Join" in line and "machineId" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
