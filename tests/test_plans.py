@@ -66,3 +66,9 @@ def test_vote_cells_of_all_machines_are_not_broadcast(spark, small):
 
     joins = [line for line in _plan(machines.ticket_affinity(spark, small)).splitlines() if "Join" in line and "machineId" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_estimates_read_the_scraped_rows_once(spark, small):
+    from canvass.plans import places
+
+    assert "Scraped_At" not in _plan(places.estimate_final_totals(spark, small))
