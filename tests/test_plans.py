@@ -72,3 +72,15 @@ def test_estimates_read_the_scraped_rows_once(spark, small):
     from canvass.plans import places
 
     assert "Scraped_At" not in _plan(places.estimate_final_totals(spark, small))
+
+
+def test_merging_new_scrapes_broadcasts_no_names(spark, small):
+    from canvass.config import DEFAULT_RULES
+    from canvass.operators import warehouse as wh
+    from canvass.plans import jobs
+    from canvass.sources import tables
+
+    scraped = tables.precinct_results(spark, small)
+    plan = _plan(jobs._merge_results(wh.clean_long(scraped), scraped, DEFAULT_RULES))
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("CANDIDATE_NAME" in line.upper() for line in joins)
