@@ -1,9 +1,11 @@
 """Operators on the long scraped results: contest filter and latest-scrape dedup.
 
 The same (Precinct_Code, Candidate_Name) can be scraped many times, and one
-machine may hold a large share of all rows. Deduplication keeps the first row of
-a window; since only that row is asked for, every task drops all but its own
-best row of a key before the shuffle, and a hot key never gathers in one task.
+machine may hold a large share of all rows. A narrow count finds the precincts
+that hold a key more than once; rows of all others stay where they are. Among the
+rest the first row of a window is kept; since only that row is asked for, every
+task drops all but its own best row of a key before the shuffle, and a hot key
+never gathers in one task.
 """
 
 from __future__ import annotations
@@ -37,6 +39,29 @@ def scrape_preference(df: DataFrame) -> list[Column]:
     return [*latest, names["SOURCE"].asc_nulls_last()]
 
 
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of every ``key`` in ``order``.
+
+    Whole rows are sorted and shuffled only for values of the first key column
+    that hold some key more than once. These are found by hashes, two longs a
+    row; keys whose hashes collide only send more rows through the comparison.
+    At most one number per precinct is broadcast.
+    """
+    place = F.xxhash64(key[0])
+    repeated = (
+        df.groupBy(place.alias("_repeated"), F.hash(*key).alias("_rest"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where("_rows > 1")
+        .select("_repeated")
+        .distinct()
+    )
+    same = place == F.col("_repeated")
+    best = Window.partitionBy(*key).orderBy(*order)
+    rivals = df.join(F.broadcast(repeated), same, "left_semi")
+    chosen = rivals.withColumn("_place", F.row_number().over(best)).where("_place = 1").drop("_place")
+    return df.join(F.broadcast(repeated), same, "left_anti").unionByName(chosen)
+
+
 def latest_scrape(
     df: DataFrame, key: Sequence[str] | None = None, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -59,8 +84,7 @@ def latest_scrape(
         kept_rest = [i for i, c in enumerate(rest) if c in keep]
         rest = rest[: kept_rest[-1] + 1] if kept_rest else []
     order = [*scrape_preference(df), *[F.col(c).desc_nulls_last() for c in rest]]
-    best = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_place", F.row_number().over(best)).where("_place = 1").select(*outputs)
+    return first_per_key(df, key, order).select(*outputs)
 
 
 def drop_unreliable_ids(df: DataFrame) -> DataFrame:

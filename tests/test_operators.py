@@ -235,3 +235,12 @@ def test_violation_samples_on_turnout_rows(spark):
     assert [(r.sample_rank, r.machineId, r.total) for r in got] == [(1, 8, 8), (2, 7, 8), (3, 6, 8)]
     none = quality.violation_samples(violations.limit(0), [F.col("machineId")], k=3)
     assert none.count() == 0
+
+
+def test_rows_of_precincts_scraped_once_are_not_moved(spark):
+    once = [(code, name, "Senator", 1, 9, 9, "2025-05-13", "a") for code in range(40) for name in "AB"]
+    again = [(77, "A", "Senator", votes, 9, 9, "2025-05-13", "a") for votes in (1, 3, 2)]
+    df = fixtures.long_rows(spark, once + again).withColumn("Percentage", F.spark_partition_id().cast("double"))
+    kept = results.latest_scrape(df).withColumn("_now", F.spark_partition_id()).collect()
+    assert len(kept) == 81 and [r.Votes for r in kept if r.Precinct_Code == 77] == [3]
+    assert all(r._now == r.Percentage for r in kept if r.Precinct_Code != 77)
