@@ -84,3 +84,13 @@ def test_merging_new_scrapes_broadcasts_no_names(spark, small):
     plan = _plan(jobs._merge_results(wh.clean_long(scraped), scraped, DEFAULT_RULES))
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert joins and not any("CANDIDATE_NAME" in line.upper() for line in joins)
+
+
+def test_machine_names_are_compared_after_repeats_are_gone(spark, small, monkeypatch):
+    from canvass.operators import places
+    from canvass.plans import places as plans
+
+    monkeypatch.setattr(places, "dense_ids", lambda df, order, name: df.withColumn(name, df[order[0]]))
+    plan = _plan(plans.machine_registry(spark, small))
+    # Read from the top: names are sorted above a grouping that hashes whole rows.
+    assert "HashAggregate(keys=[PRECINCT_CODE" in plan[plan.rindex("SortAggregate"):].split("Union")[0]
