@@ -91,3 +91,14 @@ def test_compressed_csv_is_dealt_to_small_files(spark, scratch):
     back = csv.read_long_csv(spark, scratch + "/csv")
     assert len(back.inputFiles()) == 3 and all(f.endswith(".csv.gz") for f in back.inputFiles())
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_one_machine_with_most_rows_is_split_over_landing_files(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    df = spark.range(8000).selectExpr("'Senator' AS Position", "IF(id % 10 = 0, id, -1) AS Precinct_Code", "id AS Votes")
+    landing.land_clustered(df, scratch + "/hot", partitions=8)
+    sizes = [pq.ParquetFile(file).metadata.num_rows for file in glob.glob(scratch + "/hot/*.parquet")]
+    assert sum(sizes) == 8000 and max(sizes) < 2400
