@@ -123,14 +123,28 @@ SAMPLE_FIELDS: tuple[str, ...] = (
 def sample_per_position(long_df: DataFrame) -> DataFrame:
     """One whole row per position: the least by code, name, scrape time, then the rest.
 
-    ``min`` over a struct keeps the fields of one row together and is
-    computed partially before the shuffle.
+    The least precinct and name of every position are found first, without
+    sorting any row; only rows that hold them are then compared whole, by
+    ``min`` over a struct, which keeps the fields of one row together.
     """
     order = ["Precinct_Code", "Candidate_Name", "Scraped_At"] + [
         f for f in SAMPLE_FIELDS if f not in ("Precinct_Code", "Candidate_Name")
     ]
+    placed = long_df.where(F.col("Position").isNotNull())
+    # A NULL precinct comes first, so it is kept apart from the least number.
+    least = (
+        placed.groupBy("Position", "Candidate_Name", F.col("Precinct_Code").isNull().alias("_unknown"))
+        .agg(F.min("Precinct_Code").alias("_code"))
+        .groupBy(F.col("Position").alias("_position"))
+        .agg(F.min(F.struct("_code", "Candidate_Name")).alias("_least"))
+    )
+    same = (
+        (F.col("Position") == F.col("_position"))
+        & F.col("Precinct_Code").eqNullSafe(F.col("_least._code"))
+        & F.col("Candidate_Name").eqNullSafe(F.col("_least.Candidate_Name"))
+    )
     best = (
-        long_df.where(F.col("Position").isNotNull())
+        placed.join(F.broadcast(least), same)
         .groupBy("Position")
         .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_row"))
     )

@@ -94,3 +94,10 @@ def test_machine_names_are_compared_after_repeats_are_gone(spark, small, monkeyp
     plan = _plan(plans.machine_registry(spark, small))
     # Read from the top: names are sorted above a grouping that hashes whole rows.
     assert "HashAggregate(keys=[PRECINCT_CODE" in plan[plan.rindex("SortAggregate"):].split("Union")[0]
+
+
+def test_sampling_sorts_only_rows_of_the_least_name(spark, small):
+    from canvass.plans import profile
+
+    plan = _plan(profile.sample_per_position(spark, small))
+    assert "BroadcastHashJoin" in plan[plan.index("SortAggregate"):]
