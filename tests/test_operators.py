@@ -244,3 +244,31 @@ def test_rows_of_precincts_scraped_once_are_not_moved(spark):
     kept = results.latest_scrape(df).withColumn("_now", F.spark_partition_id()).collect()
     assert len(kept) == 81 and [r.Votes for r in kept if r.Precinct_Code == 77] == [3]
     assert all(r._now == r.Percentage for r in kept if r.Precinct_Code != 77)
+
+
+def test_rows_of_a_precincts_last_whole_scrape_are_not_moved(spark):
+    rows = [
+        (code, name, "Senator", day, 9, 9, f"2025-05-1{day}", "a") for day in (3, 4) for code in range(40) for name in "AB"
+    ]
+    only_older = [(7, "C", "Senator", votes, 9, 9, "2025-05-13", "a") for votes in (1, 2)]
+    df = fixtures.long_rows(spark, rows + only_older).withColumn("Percentage", F.spark_partition_id().cast("double"))
+    kept = results.latest_scrape(df).withColumn("_now", F.spark_partition_id()).collect()
+    assert len(kept) == 81 and [r.Votes for r in kept if r.Candidate_Name == "C"] == [2]
+    others = [r for r in kept if r.Candidate_Name != "C"]
+    assert all(r.Votes == 4 for r in others)
+    placed = {(r.Precinct_Code, r.Candidate_Name): r.Percentage for r in df.where("Votes = 4").collect()}
+    first = min(r._now - r.Percentage for r in others)
+    assert all(r._now - placed[r.Precinct_Code, r.Candidate_Name] == first for r in others)
+
+
+def test_latest_scrape_of_more_names_than_fit_a_set(spark):
+    names = [f"N{i}" for i in range(64 * results.SET_WORDS + 40)] + [None]
+    older = [(code, n, "Senator", 1, 9, 9, "2025-05-13", "a") for code in (1, None) for n in names]
+    newer = [(code, n, "Senator", 2, 9, 9, "2025-05-14", "a") for code in (1, None) for n in names[::3]]
+    untimed = [(code, n, "Senator", 3, 9, 9, None, "a") for code in (1, 2) for n in names]
+    kept = results.latest_scrape(fixtures.long_rows(spark, older + newer + untimed)).collect()
+    votes = {(r.Precinct_Code, r.Candidate_Name): r.Votes for r in kept}
+    assert len(kept) == len(votes) == 3 * len(names)
+    for n in names:
+        again = 2 if n in names[::3] else 1
+        assert (votes[1, n], votes[None, n], votes[2, n]) == (again, again, 3)
