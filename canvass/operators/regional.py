@@ -59,7 +59,7 @@ def staged_votes_by_region(
     """
     precinct_tuples = staged.select(*wh.PRECINCT_COLUMNS).distinct()
     # A ballot has few candidates, so every name carries a large share of the
-    # rows; adaptive execution broadcasts the names or splits the hot ones.
+    # rows; the names are sent to the rows, which stay in place.
     chosen = (
         staged.select(*wh.CANDIDATE_COLUMNS)
         .distinct()
@@ -68,7 +68,7 @@ def staged_votes_by_region(
     )
     per_code = (
         staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
-        .join(chosen, "CANDIDATE_NAME")
+        .join(F.broadcast(chosen), "CANDIDATE_NAME")
         .groupBy("PRECINCT_CODE")
         .agg(F.sum("VOTES").alias("_votes"))
     )

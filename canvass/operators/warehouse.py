@@ -111,13 +111,17 @@ def dim_candidate(staged: DataFrame) -> DataFrame:
 
 
 def fact_votes(staged: DataFrame, precincts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each staged row with its precinct and candidate ids (NULL when unmatched)."""
+    """Each staged row with its precinct and candidate ids (NULL when unmatched).
+
+    A precinct has a row for each of its candidates, so the dimensions, narrowed to
+    key and id, are sent to the staged rows instead of shuffling these.
+    """
     p = precincts.select("PRECINCT_CODE", "PRECINCT_ID")
     c = candidates.select("CANDIDATE_NAME", "CANDIDATE_ID")
     return (
         staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
-        .join(p, "PRECINCT_CODE", "left")
-        .join(c, "CANDIDATE_NAME", "left")
+        .join(F.broadcast(p), "PRECINCT_CODE", "left")
+        .join(F.broadcast(c), "CANDIDATE_NAME", "left")
         .select("PRECINCT_ID", "CANDIDATE_ID", "VOTES")
     )
 
@@ -172,7 +176,8 @@ def staged_overview(staged: DataFrame) -> DataFrame:
 
     Each staged row appears in the vote fact once per matching precinct
     tuple and candidate tuple (once when none matches), so the fact's vote
-    total is the staged votes weighted by those match counts.
+    total is the staged votes weighted by those match counts. Votes are summed
+    per precinct code before they meet the precincts.
     """
     precinct_tuples = staged.select(*PRECINCT_COLUMNS).distinct()
     candidate_tuples = staged.select(*CANDIDATE_COLUMNS).distinct()
@@ -180,17 +185,14 @@ def staged_overview(staged: DataFrame) -> DataFrame:
     c_fan = (
         candidate_tuples.groupBy("CANDIDATE_NAME").agg(F.count(F.lit(1)).alias("_c"))
     )
-    weighted = (
+    per_code = (
         staged.select("PRECINCT_CODE", "CANDIDATE_NAME", "VOTES")
-        .join(p_fan, "PRECINCT_CODE", "left")
-        .join(c_fan, "CANDIDATE_NAME", "left")
-        .select(
-            (
-                F.col("VOTES")
-                * F.coalesce(F.col("_p"), F.lit(1))
-                * F.coalesce(F.col("_c"), F.lit(1))
-            ).alias("_weighted")
-        )
+        .join(F.broadcast(c_fan), "CANDIDATE_NAME", "left")
+        .groupBy("PRECINCT_CODE")
+        .agg(F.sum(F.col("VOTES") * F.coalesce(F.col("_c"), F.lit(1))).alias("_votes"))
+    )
+    weighted = per_code.join(p_fan, "PRECINCT_CODE", "left").select(
+        (F.col("_votes") * F.coalesce(F.col("_p"), F.lit(1))).alias("_weighted")
     )
     total = weighted.agg(
         F.coalesce(F.sum("_weighted"), F.lit(0)).cast("long").alias("total_votes")

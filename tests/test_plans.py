@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from canvass.plans import contests, quality, warehouse
+import pytest
+
+from canvass.plans import contests, quality, regions, warehouse
 
 
 def _plan(df) -> str:
@@ -101,3 +103,17 @@ def test_sampling_sorts_only_rows_of_the_least_name(spark, small):
 
     plan = _plan(profile.sample_per_position(spark, small))
     assert "BroadcastHashJoin" in plan[plan.index("SortAggregate"):]
+
+
+@pytest.mark.parametrize("build", [warehouse.fact_votes, warehouse.overview_stats, regions.regional_votes])
+def test_cleaned_votes_stay_in_place_whatever_the_dimensions_measure(spark, small, build):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(build(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # A join that sorts shuffles its rows: only sums per precinct code may go there.
+    for part in plan.split("SortMergeJoin")[1:]:
+        assert "CANDIDATE_NAME" not in part.splitlines()[0]
+        assert "HashAggregate" in part.split("FileScan")[0]
+    assert "BroadcastHashJoin [CANDIDATE_NAME" in plan
