build_warehouse_job: store the staged results once

Symptom: The build wrote the cleaned long results twice, once whole and once more as stage_results, which is nine of their columns.
Evidence: With 21M scraped rows the second write read 14.8M rows, took 59 of the build's 473 CPU seconds in tasks and stored 20 MB.
Fix: stage_results is named over the files of the cleaned results, in a build and in a refresh; a stored model is read in its own columns only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3383 -> 2189 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.22 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 15670 -> 10336 s, shuffle 11.87 -> 11.88 GB, spill 6.36 -> 6.01 GB, read 20.59 -> 19.26 GB, longest task 155 -> 80 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -144,6 +144,13 @@ def _fail_if_any(df: DataFrame, message: str) -> None:
         raise WarehouseCheckError(message)
 
 
+def _name_stage(version: snapshots.NewVersion, cleaned_long: DataFrame) -> DataFrame:
+    """Name ``stage_results`` over the stored cleaned results, of which it is some columns."""
+    staged = wh.stage_results(cleaned_long)
+    version.add("stage_results", version.path(CLEANED_RESULTS), staged)
+    return staged
+
+
 def build_warehouse_job(
     spark: SparkSession,
     senate_df: DataFrame,
@@ -175,7 +182,7 @@ def build_warehouse_job(
     senate_clean = spark.read.parquet(cleaned("clean_senate_returns")).drop(wide.MODE_COLUMN)
     partylist_clean = spark.read.parquet(cleaned("clean_partylist_returns")).drop(wide.MODE_COLUMN)
     try:
-        staged = version.store("stage_results", wh.stage_results(cleaned_long))
+        staged = _name_stage(version, cleaned_long)
         version.store("stage_ballots", wh.stage_ballots(senate_clean, rules))
         precincts = version.store("dim_precinct", wh.dim_precinct(staged), "PRECINCT_ID")
         candidates = version.store("dim_candidate", wh.dim_candidate(staged))
@@ -287,7 +294,7 @@ def refresh_warehouse_job(
             version.keep(before[name])
         old = snapshots.read_model(spark, work_root, before[CLEANED_RESULTS])
         merged = version.store(CLEANED_RESULTS, _merge_results(old, new_long_df, rules))
-        staged = version.store("stage_results", wh.stage_results(merged))
+        staged = _name_stage(version, merged)
         for ids, dimension, id_col, bucket in (
             (PRECINCT_IDS, "dim_precinct", "PRECINCT_ID", "PRECINCT_ID"),
             (CANDIDATE_IDS, "dim_candidate", "CANDIDATE_ID", None),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass.operators.quality import ValidationError
+from canvass.operators.warehouse import STAGE_RESULTS_COLUMNS, stage_long
 from canvass.plans import jobs, stored
 from canvass.sources import snapshots, tables
 from tests.compare import rows_of
@@ -86,6 +87,18 @@ def test_missing_model_is_named(spark, built, scratch):
         snapshots.read_model(spark, built, gone)
 
 
+def test_staged_results_lie_in_the_files_of_the_cleaned_ones(spark, small, scratch):
+    scraped = tables.precinct_results(spark, small)
+    # Made up for the test: every row comes twice, and half of the precincts have no barangay.
+    odd = scraped.unionAll(scraped).withColumn("Barangay", F.when(F.col("Precinct_Code") % 2 == 0, F.col("Barangay")))
+    _build(spark, small, scratch, "canvass_staged", odd)
+    staged = spark.table("canvass_staged.stage_results")
+    cleaned = snapshots.read_model(spark, scratch, snapshots.read_manifest(spark, scratch)[jobs.CLEANED_RESULTS])
+    assert staged.columns == list(STAGE_RESULTS_COLUMNS)
+    assert sorted(staged.inputFiles()) == sorted(cleaned.inputFiles())
+    assert rows_of(staged) == rows_of(stage_long(odd))
+
+
 def test_vote_fact_joins_precincts_without_a_shuffle(spark, built):
     jobs.open_warehouse(spark, built, "canvass_bucketed")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
