build_warehouse_job: make vote labels once for each column

Symptom: Turning vote columns into rows cleaned and upper-cased the candidate's label again for every machine.
Evidence: With 21M scraped rows, writing the two long vote tables (17.5M rows) took 77 of the build's 473 CPU seconds in tasks.
Fix: Labels are made from the headers, before they are joined to the votes; a column without a header is still named by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3383 -> 2189 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.22 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 15670 -> 10336 s, shuffle 11.87 -> 11.88 GB, spill 6.36 -> 6.01 GB, read 20.59 -> 19.26 GB, longest task 155 -> 80 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -156,14 +156,15 @@ def votes_long(
 ) -> DataFrame:
     """(MACHINE_ID, CANDIDATE_NAME, VOTES): one row per domestic row and non-NULL cell.
 
-    CANDIDATE_NAME is the column's header without dots, upper-cased.
+    CANDIDATE_NAME is the column's header without dots, upper-cased. It is made once
+    for each column, before the labels meet the cells.
     """
     machine = "machineId" if "machineId" in wide_df.columns else "MACHINE_ID"
     columns = vote_columns(wide_df, rules)
     cells = unpivot_votes(domestic_rows(wide_df, rules), machine, columns)
-    labels = header_labels(headers, source, columns)
+    labels = header_labels(headers, source, columns).select("column_name", contest_label("header").alias("_label"))
     return cells.join(labels, "column_name", "left").select(
         col(machine).alias("MACHINE_ID"),
-        contest_label(F.coalesce(F.col("header"), F.col("column_name"))).alias("CANDIDATE_NAME"),
+        F.coalesce(F.col("_label"), contest_label("column_name")).alias("CANDIDATE_NAME"),
         F.col("VOTES"),
     )

@@ -137,6 +137,21 @@ def test_unpivot_preserves_column_sums(spark):
     assert sums == {"1 CAND1, X (P1)": 36, "2 CAND2, X (P2)": 72, "3 CAND3, X (P3)": 20}
 
 
+def test_vote_labels_are_made_once_for_each_column(spark):
+    rows = [("REGION I", 1, 10, 10, 5, 0, 1), ("REGION I", 1, 10, 10, 5, 0, 1), (None, 2, 10, 10, 1, 7, 1)]
+    df = fixtures.wide(spark, rows, votes=3)
+    # The second header is NULL and the third is missing: both columns keep their own names.
+    hdr = spark.createDataFrame(
+        [("senate_returns", "v1", "1. Made Up, A."), ("senate_returns", "v2", None)], "source string, column_name string, header string"
+    )
+    long = wide.votes_long(df, hdr, "senate_returns")
+    assert sorted((r.CANDIDATE_NAME, r.VOTES) for r in long.collect()) == [
+        ("1 MADE UP, A", 5), ("1 MADE UP, A", 5), ("V2", 0), ("V2", 0), ("V3", 1), ("V3", 1)
+    ]
+    plan = long._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("translate(header")
+
+
 def test_dense_ids_are_ordered_unique_and_repeatable(spark):
     values = [(k % 7, None if k % 5 == 0 else f"n{k % 3}") for k in range(60)]
     df = spark.createDataFrame(values, "code long, name string").distinct()
