dashboard_charts: sum both contests' regions in one pass

Symptom: The charts read the whole vote fact twice, once to rank regions for the senate and once for the party lists.
Evidence: With 2.1M scraped rows, the job that draws the charts read 2.96M rows in 10 stages and 106 tasks.
Fix: The regional sums and ranks take several contests at once and keep them apart by position; one contest alone is ranked as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2787 -> 2203 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.39 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13892 -> 10275 s, shuffle 11.87 -> 11.88 GB, spill 6.26 -> 6.36 GB, read 22.66 -> 20.29 GB, longest task 151 -> 90 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -8,6 +8,8 @@ on per-region results, which have at most one row per region.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +33,21 @@ def votes_by_region(
     candidates: DataFrame,
     candidate_filter: Column,
     rules: ElectionRules = DEFAULT_RULES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """(REGION, TOTAL_VOTES) over the star for the candidates that pass the filter."""
-    chosen = candidates.where(candidate_filter).select("CANDIDATE_ID")
+    """(REGION, TOTAL_VOTES) over the star for the candidates that pass the filter.
+
+    Votes are summed apart for each value of the candidate columns ``by``, which come first.
+    """
+    chosen = candidates.where(candidate_filter).select("CANDIDATE_ID", *by)
     per_precinct = (
         votes.join(chosen, "CANDIDATE_ID")
-        .groupBy("PRECINCT_ID")
+        .groupBy("PRECINCT_ID", *by)
         .agg(F.sum("VOTES").alias("_votes"))
     )
     return (
         per_precinct.join(mapped_precincts(precincts, rules), "PRECINCT_ID")
-        .groupBy("REGION")
+        .groupBy(*by, "REGION")
         .agg(F.sum("_votes").alias("TOTAL_VOTES"))
     )
 
@@ -118,17 +124,21 @@ def regional_votes(
     precincts: DataFrame,
     candidates: DataFrame,
     lookup: DataFrame,
-    position: str,
+    position: str | Sequence[str],
     rules: ElectionRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One contest's votes per mapped region, with the region's boundary name."""
+    """One contest's votes per mapped region, with the region's boundary name.
+
+    Several contests are summed in one pass over the votes; POSITION then comes first.
+    """
+    positions, by = ([position], []) if isinstance(position, str) else (list(position), ["POSITION"])
     by_region = votes_by_region(
-        votes, precincts, candidates, F.col("POSITION") == F.lit(position), rules
+        votes, precincts, candidates, F.col("POSITION").isin(positions), rules, by
     )
     names_ = regions.region_names(lookup)
     joined = by_region.join(names_, by_region["REGION"] == names_["region_code"])
     return joined.where(F.col("geo_name").isNotNull()).select(
-        "REGION", "TOTAL_VOTES", F.col("geo_name").alias("GEO_REGION")
+        *by, "REGION", "TOTAL_VOTES", F.col("geo_name").alias("GEO_REGION")
     )
 
 
@@ -177,12 +187,17 @@ def strongest_region(breakdown: DataFrame) -> DataFrame:
 def region_ranking(
     regional: DataFrame, lookup: DataFrame, rules: ElectionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Regions ranked by votes, scaled to the leading region (1 place), short names."""
-    order = Window.orderBy(F.col("TOTAL_VOTES").desc(), F.col("REGION").asc())
-    everything = Window.partitionBy()
+    """Regions ranked by votes, scaled to the leading region (1 place), short names.
+
+    Where the votes have a POSITION, every contest is ranked by itself.
+    """
+    by = [c for c in regional.columns if c == "POSITION"]
+    everything = Window.partitionBy(*by)
+    order = everything.orderBy(F.col("TOTAL_VOTES").desc(), F.col("REGION").asc())
     names_ = regions.region_names(lookup)
     joined = regional.join(names_, regional["REGION"] == names_["region_code"], "left")
     return joined.select(
+        *by,
         F.row_number().over(order).cast("long").alias("RANK"),
         "REGION",
         "TOTAL_VOTES",

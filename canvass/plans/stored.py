@@ -8,6 +8,8 @@ from the raw returns. Region display names come from a lookup DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def _candidate(name: str | None, position: str) -> Column:
 
 
 def regional_votes(
-    spark: SparkSession, database: str, lookup: DataFrame, position: str = SENATOR
+    spark: SparkSession, database: str, lookup: DataFrame, position: str | Sequence[str] = SENATOR
 ) -> DataFrame:
-    """One contest's votes per mapped domestic region, from the stored star."""
+    """One contest's votes per mapped domestic region, from the stored star; several with their POSITION."""
     votes, precincts, candidates = _star(spark, database)
     return regional.regional_votes(votes, precincts, candidates, lookup, position)
 
@@ -72,9 +74,9 @@ def strongest_region(
 
 
 def region_ranking(
-    spark: SparkSession, database: str, lookup: DataFrame, position: str = SENATOR
+    spark: SparkSession, database: str, lookup: DataFrame, position: str | Sequence[str] = SENATOR
 ) -> DataFrame:
-    """Regions ranked by a contest's votes, from the stored star."""
+    """Regions ranked by a contest's votes, from the stored star; several contests with their POSITION."""
     return regional.region_ranking(regional_votes(spark, database, lookup, position), lookup)
 
 
@@ -138,21 +140,22 @@ def dashboard_charts(spark: SparkSession, database: str, lookup: DataFrame) -> D
     """The bars of all dashboard charts: winners, lists with seats, and both contests by region.
 
     Votes are labelled in millions: to two decimals where candidates are
-    compared, to one where regions are.
+    compared, to one where regions are. Both contests' regions come from one pass
+    over the votes.
     """
+    region_chart = F.when(F.col("POSITION") == SENATOR, "senate_regions").otherwise("partylist_regions")
 
-    def bars(chart: str, rows: DataFrame, label: str, places: int) -> DataFrame:
+    def bars(chart: Column, rows: DataFrame, label: str, places: int) -> DataFrame:
         return rows.select(
-            F.lit(chart).alias("CHART"), F.col("RANK").cast("long").alias("RANK"), F.col(label).alias("LABEL"),
+            chart.alias("CHART"), F.col("RANK").cast("long").alias("RANK"), F.col(label).alias("LABEL"),
             F.col("TOTAL_VOTES").alias("VOTES"), millions_label("TOTAL_VOTES", places).alias("VOTES_LABEL"),
         )
 
     return union_all(
         [
-            bars("senate_winners", senate_winners(spark, database), "DISPLAY_NAME", 2),
-            bars("qualified_parties", qualified_parties(spark, database), "DISPLAY_NAME", 2),
-            bars("senate_regions", region_ranking(spark, database, lookup, SENATOR), "SHORT", 1),
-            bars("partylist_regions", region_ranking(spark, database, lookup, PARTY_LIST), "SHORT", 1),
+            bars(F.lit("senate_winners"), senate_winners(spark, database), "DISPLAY_NAME", 2),
+            bars(F.lit("qualified_parties"), qualified_parties(spark, database), "DISPLAY_NAME", 2),
+            bars(region_chart, region_ranking(spark, database, lookup, (SENATOR, PARTY_LIST)), "SHORT", 1),
         ]
     )
 

@@ -9,6 +9,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.operators import regional
 from canvass.operators.quality import ValidationError
 from canvass.operators.warehouse import STAGE_RESULTS_COLUMNS, stage_long
 from canvass.plans import jobs, stored
@@ -110,6 +111,39 @@ def test_vote_fact_joins_precincts_without_a_shuffle(spark, built):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_charts_read_the_votes_once(spark, small, built):
+    jobs.open_warehouse(spark, built, "canvass_once", stored.CHART_MODELS)
+    lookup = tables.region_lookup(spark, small)
+    charts = stored.dashboard_charts(spark, "canvass_once", lookup)
+    assert charts._jdf.queryExecution().optimizedPlan().toString().count("canvass_once.fact_votes") == 1
+    for chart, position in (("senate_regions", "Senator"), ("partylist_regions", "Party List")):
+        alone = stored.region_ranking(spark, "canvass_once", lookup, position)
+        assert rows_of(charts.where(F.col("CHART") == chart).select("RANK", "LABEL", "VOTES")) == rows_of(
+            alone.select("RANK", F.col("SHORT").alias("LABEL"), F.col("TOTAL_VOTES").alias("VOTES"))
+        )
+
+
+def test_contests_are_ranked_apart_on_odd_rows(spark):
+    """Made up for the test: repeated votes, and missing votes, ids, regions and positions."""
+    votes = spark.createDataFrame(
+        [(1, 1, 5), (1, 1, 5), (1, 2, 7), (2, 1, None), (2, 2, 9), (3, 1, 4), (None, 1, 8), (1, None, 8), (1, 3, 8)],
+        "PRECINCT_ID long, CANDIDATE_ID long, VOTES long",
+    )
+    precincts = spark.createDataFrame([(1, "R1"), (2, "R2"), (3, None)], "PRECINCT_ID long, REGION string")
+    candidates = spark.createDataFrame([(1, "Senator"), (2, "Party List"), (3, None)], "CANDIDATE_ID long, POSITION string")
+    lookup = spark.createDataFrame(
+        [("R1", "One", "1"), ("R2", "Two", None)], "region_code string, geo_name string, short_name string"
+    )
+
+    def ranked(position):
+        return regional.region_ranking(regional.regional_votes(votes, precincts, candidates, lookup, position), lookup)
+
+    both = ranked(["Senator", "Party List"])
+    for position in ("Senator", "Party List"):
+        assert rows_of(both.where(F.col("POSITION") == position).drop("POSITION")) == rows_of(ranked(position))
+    assert both.count() == 4
+
+
 def test_another_process_draws_the_charts(spark, small, built):
     """A session that did not build the warehouse opens it by its place alone."""
     jobs.open_warehouse(spark, built, "canvass_charts", stored.CHART_MODELS)
